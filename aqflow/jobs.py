@@ -271,3 +271,44 @@ def dataset_extent(spark: SparkSession, base: str) -> DataFrame:
 
 
 MEASURES = config.MEASURES
+
+
+# ---- loads -------------------------------------------------------------------------------
+
+def open_warehouse(spark: SparkSession, base: str, target: str | None = None):
+    """A warehouse at ``target`` (default: a fresh folder under the shared folder) seeded
+    once with the stored tables of ``base``."""
+    from aqflow.session import new_run_dir
+    from aqflow.sources.warehouse import Warehouse
+    wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
+    t = _t(spark, base)
+    wh.seed(t.stored_stations, t.stored_readings, t.stored_daily)
+    return wh
+
+
+def _load(spark: SparkSession, base: str, target: str | None, **kw):
+    from aqflow.plans.load import run_load
+    wh = open_warehouse(spark, base, target)
+    t = _t(spark, base)
+    return run_load(spark, wh, t.export_rows, t.export_files, t.site_registry, **kw)
+
+
+def register_stations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The station table after registering this batch's new station names."""
+    res = _load(spark, base, target, steps=("stations",))
+    return res.warehouse.stations().drop("load_id")
+
+
+def ingest_exports(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One full load run; returns the readings it appended."""
+    return _load(spark, base, target).appended_readings()
+
+
+def append_daily_summaries(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One full load run; returns the station-day summaries it appended."""
+    return _load(spark, base, target).appended_daily()
+
+
+def build_insights_record(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One full load run; returns the insights record it stored."""
+    return _load(spark, base, target).warehouse.insights()
