@@ -312,3 +312,22 @@ def append_daily_summaries(spark: SparkSession, base: str, target: str | None =
 def build_insights_record(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """One full load run; returns the insights record it stored."""
     return _load(spark, base, target).warehouse.insights()
+
+
+def export_search_csv(spark: SparkSession, base: str, p: str = "pm25", d_from=None, d_to=None,
+                      station: str | None = None, granularity: str = "raw", prefix: str = "search",
+                      target: str | None = None) -> DataFrame:
+    """Write the search result as one CSV file and return the file read back."""
+    from aqflow.session import new_run_dir
+    from aqflow.sources.csv_export import export_file_name, read_export, write_single_csv
+    t = _t(spark, base)
+    if d_from is None or d_to is None:
+        ext = t.stored_readings.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        d_from = d_from or (ext["lo"].date() if ext["lo"] else None)
+        d_to = d_to or (ext["hi"].date() if ext["hi"] else None)
+    filtered = (search.filter_search(t.stored_readings, t.stored_stations, d_from, d_to, station)
+                if d_from is not None else t.stored_readings.limit(0))
+    result = search.resample(filtered, p, granularity)
+    folder = target or new_run_dir(spark, "export")
+    path = write_single_csv(result, folder, export_file_name(prefix, p, d_from, d_to), p)
+    return read_export(spark, path)

@@ -86,11 +86,13 @@ def _months(batch: DataFrame) -> list[str]:
 
 def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files: DataFrame, registry: DataFrame,
              load_id: str | None = None, steps: tuple[str, ...] = STEPS,
-             locale: config.Locale = config.Locale()) -> LoadResult:
+             locale: config.Locale = config.Locale(),
+             order_cols: tuple[str, ...] = ("source_file", "row_no")) -> LoadResult:
     """Run (or resume) the load ``load_id`` of export ``rows`` described by ``files``.
 
     ``steps`` limits the run to a subset, in order; steps already committed for
-    this load are skipped.
+    this load are skipped.  ``order_cols`` decides which copy of a repeated
+    (station_id, ts) the batch keeps; ``arrived_at`` may be among them.
     """
     load_id = load_id or new_load_id()
     wh = warehouse
@@ -108,8 +110,10 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
 
     if step("batch"):
         cleaned = cleaning.cleaned_readings(rows, files, registry, locale)
+        if "arrived_at" in order_cols:
+            cleaned = cleaned.join(files.select("source_file", "arrived_at"), "source_file", "inner")
         ids = wh.stations().select("station_id", "station_name")
-        wh.write_batch(first_reading_per_key(cleaned.join(ids, "station_name", "inner")), load_id)
+        wh.write_batch(first_reading_per_key(cleaned.join(ids, "station_name", "inner"), order_cols), load_id)
         wh.mark_done(load_id, "batch")
         ran.append("batch")
 
