@@ -54,17 +54,25 @@ def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
     as is a measure whose exact header the file lacks.  Repeated rows stay.
     """
     info = file_table(files, registry, locale).where(F.col("accepted"))
-    joined = rows.join(info, "source_file", "inner")
-    ts = parse_reading_time(F.col("ts_text"))
-    measures = []
-    for m in config.MEASURES:
-        v = F.when(F.col(f"_has_{m}"), parse_number(F.col(f"{m}_text")))
-        if m in clamp_ranges:
-            lo, hi = clamp_ranges[m]
-            v = clamp(v, lo, hi)
-        measures.append(v.alias(m))
-    out = joined.select("source_file", "row_no", "site_token", "station_name", ts.alias("ts"), *measures)
-    return out.where(F.col("ts").isNotNull())
+    joined = spread(rows).join(info, "source_file", "inner")
+    parsed = joined.select(
+        "source_file", "row_no", "site_token", "station_name", parse_reading_time(F.col("ts_text")).alias("ts"),
+        *[F.when(F.col(f"_has_{m}"), parse_number(F.col(f"{m}_text"))).alias(m) for m in config.MEASURES])
+    # Clamping in a second projection reuses each parsed value instead of parsing it again per comparison.
+    clamped = [clamp(F.col(m), *clamp_ranges[m]).alias(m) if m in clamp_ranges else F.col(m)
+               for m in config.MEASURES]
+    return (parsed.where(F.col("ts").isNotNull())
+            .select("source_file", "row_no", "site_token", "station_name", "ts", *clamped))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    Large inputs already have far more splits than cores and are left as they
+    are; only an input of a few big row groups pays for the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def _row_flags(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Layout under one root folder::
     audit/load_id=<id>/                    per-file ingest audit of each load
     quarantine/load_id=<id>/               rejected export rows of each load
     insights/                              the latest insights record (JSON, replaced by each load)
-    load_log/load_id=<id>/                 steps each load has committed
+    load_log/load_id=<id>/<step>           marker file of each step a load has committed
 
 Every load writes only its own ``load_id`` partitions, with dynamic partition
 overwrite, so re-running a stopped load replaces whatever part of its output
@@ -19,7 +19,6 @@ all loads; queries over months prune on the ``month`` partition column.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +58,6 @@ INSIGHTS_SCHEMA = T.StructType([
     T.StructField("calm_pm25", T.DoubleType()), T.StructField("windy_pm25", T.DoubleType()),
     T.StructField("wind_lift", T.DoubleType()),
 ])
-LOG_SCHEMA = "step string, finished_at timestamp, load_id string"
 
 SEED_LOAD = "seed"
 
@@ -172,14 +170,6 @@ class Warehouse:
         df = reader.parquet(self.path(table))
         return df.where(F.col("load_id") == F.lit(load_id)) if load_id else df
 
-    def loads(self) -> DataFrame:
-        """``load_id, steps, finished``: every load in the log, with whether it completed."""
-        if not self._exists("load_log"):
-            return self.spark.createDataFrame([], "load_id string, steps array<string>, finished boolean")
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
-        return log.groupBy("load_id").agg(F.sort_array(F.collect_set("step")).alias("steps"),
-                                          F.max(F.col("step").isin("done", SEED_LOAD)).alias("finished"))
-
     # ---- insights record -----------------------------------------------------------------
 
     def write_insights(self, record: DataFrame) -> None:
@@ -195,16 +185,34 @@ class Warehouse:
 
     # ---- load log ------------------------------------------------------------------------
 
+    def _fs_path(self, *parts: str):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path("/".join([self.path("load_log"), *parts]))
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def done_steps(self, load_id: str) -> set[str]:
-        if not self._exists("load_log"):
+        """Steps ``load_id`` has committed: one marker file per step under ``load_log/<load_id>/``."""
+        folder, fs = self._fs_path(f"load_id={load_id}")
+        if not fs.exists(folder):
             return set()
-        rows = (self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
-                .where(F.col("load_id") == F.lit(load_id)).select("step").distinct().collect())
-        return {r["step"] for r in rows}
+        return {st.getPath().getName() for st in fs.listStatus(folder)}
 
     def mark_done(self, load_id: str, step: str) -> None:
-        row = self.spark.createDataFrame([(step, dt.datetime.now(dt.timezone.utc), load_id)], LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").partitionBy("load_id").parquet(self.path("load_log"))
+        """Commit ``step`` of ``load_id``: create its marker file (after the step's output is written)."""
+        marker, fs = self._fs_path(f"load_id={load_id}", step)
+        fs.create(marker, True).close()
+
+    def loads(self) -> DataFrame:
+        """``load_id, steps, finished``: every load in the log, with whether it completed."""
+        folder, fs = self._fs_path()
+        rows = []
+        if fs.exists(folder):
+            for st in fs.listStatus(folder):
+                name = st.getPath().getName()
+                if name.startswith("load_id="):
+                    steps = sorted(self.done_steps(name[len("load_id="):]))
+                    rows.append((name[len("load_id="):], steps, "done" in steps or SEED_LOAD in steps))
+        return self.spark.createDataFrame(rows, "load_id string, steps array<string>, finished boolean")
 
     # ---- seeding -------------------------------------------------------------------------
 

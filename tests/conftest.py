@@ -17,6 +17,7 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("aqflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     for k, v in SESSION_CONF.items():
         builder = builder.config(k, v)
