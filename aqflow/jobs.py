@@ -276,13 +276,12 @@ MEASURES = config.MEASURES
 # ---- loads -------------------------------------------------------------------------------
 
 def open_warehouse(spark: SparkSession, base: str, target: str | None = None):
-    """A warehouse at ``target`` (default: a fresh folder under the shared folder) seeded
-    once with the stored tables of ``base``."""
+    """A warehouse at ``target`` (default: a fresh folder under the shared folder) that
+    adopts the stored tables of ``base`` as its earlier loads."""
     from aqflow.session import new_run_dir
     from aqflow.sources.warehouse import Warehouse
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
-    t = _t(spark, base)
-    wh.seed(t.stored_stations, t.stored_readings, t.stored_daily)
+    wh.adopt(base)
     return wh
 
 

@@ -19,6 +19,8 @@ all loads; queries over months prune on the ``month`` partition column.
 
 from __future__ import annotations
 
+import datetime as dt
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +88,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = self._adopted_folder()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -112,27 +115,60 @@ class Warehouse:
 
     # ---- tables --------------------------------------------------------------------------
 
+    def _base_table(self, name: str, schema: T.StructType, time_col: str | None) -> DataFrame | None:
+        """An adopted table as a pseudo-load ``seed`` (with ``month`` derived from ``time_col``)."""
+        if not self.base:
+            return None
+        df = self.spark.read.parquet(f"{self.base}/{name}.parquet")
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn("load_id", F.lit(SEED_LOAD))
+        return df.withColumn("month", month_key(time_col)) if time_col else df
+
+    @staticmethod
+    def _month_bounds(df: DataFrame, time_col: str, months: list[str], as_date: bool) -> DataFrame:
+        """Restrict an unpartitioned table to ``months``: a range on ``time_col`` Parquet can skip by."""
+        if not months:
+            return df.where(F.lit(False))
+        lo = dt.date.fromisoformat(min(months) + "-01")
+        y, m = map(int, max(months).split("-"))
+        hi = dt.date(y + (m == 12), m % 12 + 1, 1)
+        if as_date:
+            bounds = (F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi))
+        else:
+            start = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz")
+            stop = F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz")
+            bounds = (F.col(time_col) >= start) & (F.col(time_col) < stop)
+        return df.where(bounds).where(F.col("month").isin(months))
+
+    def _union_base(self, own: DataFrame, name: str, schema: T.StructType, time_col: str | None,
+                    exclude_load: str | None, months: list[str] | None, as_date: bool = False) -> DataFrame:
+        if months is not None:
+            own = own.where(F.col("month").isin(months)) if months else own.where(F.lit(False))
+        if exclude_load:
+            own = own.where(F.col("load_id") != F.lit(exclude_load))
+        base = self._base_table(name, schema, time_col)
+        if base is None or exclude_load == SEED_LOAD:
+            return own
+        if months is not None:
+            base = self._month_bounds(base, time_col, months, as_date)
+        return own.unionByName(base)
+
     def stations(self, exclude_load: str | None = None) -> DataFrame:
-        df = self._read("stations", STATIONS_SCHEMA, False)
-        return df.where(F.col("load_id") != F.lit(exclude_load)) if exclude_load else df
+        own = self._read("stations", STATIONS_SCHEMA, False)
+        return self._union_base(own, "stored_stations", STATIONS_SCHEMA, None, exclude_load, None)
 
     def readings(self, exclude_load: str | None = None, months: list[str] | None = None) -> DataFrame:
-        df = self._read("readings", READINGS_SCHEMA, True)
-        if months is not None:
-            df = df.where(F.col("month").isin(months))
-        return df.where(F.col("load_id") != F.lit(exclude_load)) if exclude_load else df
+        own = self._read("readings", READINGS_SCHEMA, True)
+        return self._union_base(own, "stored_readings", READINGS_SCHEMA, "ts", exclude_load, months)
 
     def daily_summary(self, exclude_load: str | None = None, months: list[str] | None = None) -> DataFrame:
-        df = self._read("daily_summary", DAILY_SCHEMA, True)
-        if months is not None:
-            df = df.where(F.col("month").isin(months))
-        return df.where(F.col("load_id") != F.lit(exclude_load)) if exclude_load else df
+        own = self._read("daily_summary", DAILY_SCHEMA, True)
+        return self._union_base(own, "stored_daily", DAILY_SCHEMA, "summary_date", exclude_load, months,
+                                as_date=True)
 
     def load_rows(self, table: str, load_id: str) -> DataFrame:
-        """The rows ``load_id`` wrote to ``table``."""
-        schema = {"stations": STATIONS_SCHEMA, "readings": READINGS_SCHEMA, "daily_summary": DAILY_SCHEMA}[table]
-        df = self._read(table, schema, table != "stations")
-        return df.where(F.col("load_id") == F.lit(load_id))
+        """The rows ``load_id`` wrote to ``table`` (``seed``: the adopted table)."""
+        reader = {"stations": self.stations, "readings": self.readings, "daily_summary": self.daily_summary}[table]
+        return reader().where(F.col("load_id") == F.lit(load_id))
 
     def write_stations(self, df: DataFrame, load_id: str) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in STATIONS_SCHEMA.fields])
@@ -214,15 +250,32 @@ class Warehouse:
                     rows.append((name[len("load_id="):], steps, "done" in steps or SEED_LOAD in steps))
         return self.spark.createDataFrame(rows, "load_id string, steps array<string>, finished boolean")
 
-    # ---- seeding -------------------------------------------------------------------------
-
-    def seed(self, stations: DataFrame, readings: DataFrame, daily: DataFrame) -> None:
-        """Adopt tables left by earlier loads as the warehouse's first load (once)."""
-        if SEED_LOAD in self.done_steps(SEED_LOAD):
+    # ---- adopting tables of earlier loads ----------------------------------------------
+
+    def _adopted_folder(self) -> str | None:
+        marker, fs = self._fs_path("_adopted")
+        if not fs.exists(marker):
+            return None
+        stream = fs.open(marker)
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def adopt(self, folder: str) -> None:
+        """Take the tables of earlier loads in ``folder`` (``stored_stations``, ``stored_readings``,
+        ``stored_daily``) as this warehouse's first load, in place and without copying them.
+
+        They are read as the pseudo-load ``seed``; loads never write to them.
+        """
+        if self.base:
+            if self.base != folder.rstrip("/"):
+                raise ValueError(f"warehouse already adopted {self.base}")
             return
-        self.write_stations(stations, SEED_LOAD)
-        cols = [F.col(f.name).cast(f.dataType) for f in READINGS_SCHEMA.fields]
-        out = (readings.select(*cols).withColumn("load_id", F.lit(SEED_LOAD)).withColumn("month", month_key("ts")))
-        self._write(_clustered(out, "ts"), "readings", True)
-        self.write_daily(daily, SEED_LOAD)
+        marker, fs = self._fs_path("_adopted")
+        out = fs.create(marker, True)
+        out.write(bytearray(folder.rstrip("/"), "utf-8"))
+        out.close()
         self.mark_done(SEED_LOAD, SEED_LOAD)
+        self.base = folder.rstrip("/")

@@ -7,10 +7,6 @@ from pyspark.sql import SparkSession
 from aqflow.session import SESSION_CONF
 
 
-def data_root() -> str | None:
-    return os.environ.get("TEST_DATA_DIR")
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="aqflow-test-")
@@ -31,13 +27,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="aqflow-case-")
-
-
-def tables_dir(name: str) -> str:
-    root = data_root()
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} is missing")
-    return path

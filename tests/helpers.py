@@ -1,6 +1,9 @@
 """Small frames built by the tests."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import types as T
 
@@ -21,3 +24,13 @@ def readings(spark, rows: list[dict]):
     for r in rows:
         full.append(tuple([r.get("station_id", 1), ts(r["ts"])] + [r.get(m) for m in config.MEASURES]))
     return spark.createDataFrame(full, READING_SCHEMA)
+
+
+def tables_dir(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path

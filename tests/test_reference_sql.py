@@ -5,7 +5,7 @@ import pytest
 from aqflow import jobs
 from aqflow.reference_sql import all_reference_sql
 from compare import assert_same_rows, duck_rows
-from conftest import tables_dir
+from helpers import tables_dir
 
 SQL = all_reference_sql()
 READ_ONLY = sorted(n for n in SQL if hasattr(jobs, n) and n not in {
