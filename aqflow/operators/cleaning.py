@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aqflow import config
 from aqflow.functions.columns import clamp, is_number, parse_number, parse_reading_time, round_half_even
+from aqflow.functions.joins import dimension
 from aqflow.operators.stations import station_from_file_name
 
 READING_COLUMNS: tuple[str, ...] = ("station_id", "ts") + config.MEASURES
@@ -54,7 +55,7 @@ def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
     as is a measure whose exact header the file lacks.  Repeated rows stay.
     """
     info = file_table(files, registry, locale).where(F.col("accepted"))
-    joined = spread(rows).join(info, "source_file", "inner")
+    joined = spread(rows).join(dimension(info), "source_file", "inner")
     parsed = joined.select(
         "source_file", "row_no", "site_token", "station_name", parse_reading_time(F.col("ts_text")).alias("ts"),
         *[F.when(F.col(f"_has_{m}"), parse_number(F.col(f"{m}_text"))).alias(m) for m in config.MEASURES])
@@ -78,7 +79,7 @@ def spread(df: DataFrame) -> DataFrame:
 def _row_flags(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Export rows with their file's acceptance and whether the time text parses."""
     acc = files.select("source_file", headers_accepted(F.col("headers")).alias("accepted"))
-    return (rows.join(acc, "source_file", "left")
+    return (rows.join(dimension(acc), "source_file", "left")
             .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
             .withColumn("ts_ok", parse_reading_time(F.col("ts_text")).isNotNull()))
 

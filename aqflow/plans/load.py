@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow import config
+from aqflow.functions.joins import dimension
 from aqflow.operators import cleaning, insights, stations, summary
 from aqflow.sources.warehouse import Warehouse
 
@@ -112,7 +113,7 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         cleaned = cleaning.cleaned_readings(rows, files, registry, locale)
         if "arrived_at" in order_cols:
             cleaned = cleaned.join(files.select("source_file", "arrived_at"), "source_file", "inner")
-        ids = wh.stations().select("station_id", "station_name")
+        ids = dimension(wh.stations().select("station_id", "station_name"))
         wh.write_batch(first_reading_per_key(cleaned.join(ids, "station_name", "inner"), order_cols), load_id)
         wh.mark_done(load_id, "batch")
         ran.append("batch")
