@@ -72,11 +72,13 @@ def _with_partition_cols(schema: T.StructType, monthly: bool) -> T.StructType:
 
 
 def _clustered(df: DataFrame, time_col: str) -> DataFrame:
-    """Range-partition by (month, station, time) before a write.
+    """Range-partition by (month, station, time) before a partitioned write.
 
     Sampled range bounds split a month or station holding most of the rows over
     many tasks, while each task still writes only one or two month folders of
-    sorted rows (good min/max statistics for later range filters).
+    sorted rows (few files, good min/max statistics for later range filters).
+    Hash clustering would either put a whole month in one task or scatter every
+    month over every task.
     """
     return (df.repartitionByRange("month", "station_id", time_col)
             .sortWithinPartitions("month", "station_id", time_col))
