@@ -38,10 +38,11 @@ def filter_search(readings: DataFrame, stations: DataFrame, d_from, d_to, statio
     bound as well, for tables partitioned by month.
     """
     lo, hi = _as_date(d_from), _as_date(d_to)
-    start = dt.datetime.combine(lo, dt.time())
-    end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+    # Text literals cast to timestamp_ntz stay wall-clock whatever the session or process zone.
+    start = F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(hi + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     ts = F.col("ts")
-    out = readings.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    out = readings.where((ts >= start) & (ts < end))
     if month_col:
         out = out.where(F.col(month_col).between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
     if station is not None:
@@ -125,3 +126,8 @@ def dataset_extent(readings: DataFrame, stations: DataFrame) -> DataFrame:
     names = stations.agg(F.sort_array(F.collect_set("station_name")).alias("stations")).scalar()
     return bounds.select("readings", "first_date", "last_date",
                          F.coalesce(names, F.array().cast("array<string>")).alias("stations"))
+
+
+def sort_chronological(df: DataFrame, time_col: str = "ts") -> DataFrame:
+    """Rows in time order (for presentation; a sort is a full shuffle, so only on final output)."""
+    return df.orderBy(time_col)

@@ -161,3 +161,19 @@ def resume_load(spark: SparkSession, warehouse: Warehouse, load_id: str, rows: D
                 registry: DataFrame, locale: config.Locale = config.Locale()) -> LoadResult:
     """Finish a load that stopped: its committed steps are kept, the rest are redone."""
     return run_load(spark, warehouse, rows, files, registry, load_id=load_id, locale=locale)
+
+
+def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse, registry: DataFrame,
+                load_id: str | None = None, locale: config.Locale = config.Locale()) -> LoadResult:
+    """One load straight from a folder (or one file) of raw Parquet, CSV or XLSX exports."""
+    from aqflow.sources.exports import scan_exports
+    rows, files = scan_exports(spark, folder)
+    return run_load(spark, warehouse, rows, files, registry, load_id=load_id, locale=locale)
+
+
+def run_totals(audit: DataFrame) -> DataFrame:
+    """One row of run totals from a per-file audit: files, accepted files, rows read, dropped and kept."""
+    return audit.agg(F.count(F.lit(1)).alias("files"), F.count_if("accepted").alias("accepted_files"),
+                     F.sum("rows_read").cast("long").alias("rows_read"),
+                     F.sum("rows_bad_ts").cast("long").alias("rows_bad_ts"),
+                     F.sum("rows_kept").cast("long").alias("rows_kept"))

@@ -136,8 +136,8 @@ class Warehouse:
         if as_date:
             bounds = (F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi))
         else:
-            start = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz")
-            stop = F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz")
+            start = F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz")
+            stop = F.lit(f"{hi.isoformat()} 00:00:00").cast("timestamp_ntz")
             bounds = (F.col(time_col) >= start) & (F.col(time_col) < stop)
         return df.where(bounds).where(F.col("month").isin(months))
 
@@ -252,6 +252,17 @@ class Warehouse:
                     rows.append((name[len("load_id="):], steps, "done" in steps or SEED_LOAD in steps))
         return self.spark.createDataFrame(rows, "load_id string, steps array<string>, finished boolean")
 
+    # ---- SQL access ----------------------------------------------------------------------
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Temporary views ``stations``, ``measurements`` and ``daily_summary`` over all loads,
+        for ad hoc ``spark.sql``; month filters on ``measurements`` prune partitions."""
+        views = {f"{prefix}stations": self.stations(), f"{prefix}measurements": self.readings(),
+                 f"{prefix}daily_summary": self.daily_summary()}
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
     # ---- adopting tables of earlier loads ----------------------------------------------
 
     def _adopted_folder(self) -> str | None:

@@ -83,3 +83,19 @@ def test_scan_missing_folder_is_an_error(spark, scratch_dir):
     os.makedirs(empty)
     with pytest.raises(Exception):
         scan_exports(spark, empty)
+
+
+def test_load_folder_then_rerun_appends_nothing(spark, export_dir, scratch_dir):
+    from aqflow.plans.load import load_folder, run_totals
+    from aqflow.sources.warehouse import Warehouse
+    registry = spark.createDataFrame([], "site_token string, display_name string, city string, state string, agency string")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    first = load_folder(spark, export_dir, wh, registry)
+    assert first.appended_readings().count() == 2 + 2 + 1
+    assert sorted(r["station_id"] for r in wh.stations().collect()) == [1, 2, 3]
+    totals = run_totals(wh.read_table("audit", first.load_id)).first()
+    assert (totals["files"], totals["accepted_files"], totals["rows_read"]) == (4, 3, 8)
+    again = load_folder(spark, export_dir, wh, registry)
+    assert again.appended_readings().count() == 0 and again.added_stations().count() == 0
+    views = wh.register_views("t_")
+    assert spark.sql("SELECT count(*) AS n FROM t_measurements").first()["n"] == 5 and len(views) == 3
