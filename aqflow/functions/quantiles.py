@@ -25,6 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqflow.session import shared_dir
+
 _V = "_qv"
 _N = "_qn"
 
@@ -74,6 +76,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         bucket = f"_qb{len(scope) - len(g) + 1}"
         bounds = cand.groupBy(*scope).agg(
             F.percentile_approx(_V, [j / fanout for j in range(1, fanout)], 10 * fanout).alias("_bounds"))
+        # The sketch merge order varies between runs, so fix the bounds once: every later
+        # action must see the same buckets the offsets were computed from.
+        shared_dir(df.sparkSession)
+        bounds = bounds.checkpoint(eager=True)
         cand = cand.join(bounds, scope, "inner")
         cand = cand.withColumn(bucket, F.size(F.filter("_bounds", lambda b: b < F.col(_V)))).drop("_bounds")
         per_bucket = cand.groupBy(*scope, bucket).agg(F.sum(_N).alias("_bn"))
