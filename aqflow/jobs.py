@@ -304,13 +304,13 @@ def ingest_exports(spark: SparkSession, base: str, target: str | None = None) ->
 
 
 def append_daily_summaries(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """One full load run; returns the station-day summaries it appended."""
-    return _load(spark, base, target).appended_daily()
+    """A load run up to its daily summaries; returns the station-day summaries it appended."""
+    return _load(spark, base, target, steps=("stations", "batch", "daily_summary")).appended_daily()
 
 
 def build_insights_record(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """One full load run; returns the insights record it stored."""
-    return _load(spark, base, target).warehouse.insights()
+    """A load run up to its insights; returns the insights record it stored."""
+    return _load(spark, base, target, steps=("stations", "batch", "insights")).warehouse.insights()
 
 
 def export_search_csv(spark: SparkSession, base: str, p: str = "pm25", d_from=None, d_to=None,
