@@ -220,6 +220,17 @@ def describe_measures(spark: SparkSession, base: str) -> DataFrame:
     return quality.describe_measures(_t(spark, base).stored_readings)
 
 
+def station_data_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per station-day: 15-minute slots present and missing, and PM2.5 coverage."""
+    return quality.station_data_gaps(_t(spark, base).stored_readings)
+
+
+def station_month_p95(spark: SparkSession, base: str) -> DataFrame:
+    """Exact PM2.5 95th percentile per station and month (beside the approximate one)."""
+    t = _t(spark, base)
+    return reports.station_month_p95_exact(t.stored_readings, t.stored_stations)
+
+
 # ---- search ------------------------------------------------------------------------------
 
 def _search(spark: SparkSession, base: str, d_from, d_to, station) -> DataFrame:

@@ -71,3 +71,20 @@ def describe_measures(readings: DataFrame, measures=config.MEASURES) -> DataFram
                                        for p, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
     return (moments.join(quart, "measure", "left")
             .select("measure", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"))
+
+
+def station_data_gaps(readings: DataFrame, slots_per_day: int = 96) -> DataFrame:
+    """Per station and day with readings: 15-minute slots present, slots missing, and PM2.5 coverage.
+
+    Readings are unique per (station_id, ts), so rows on a 15-minute boundary
+    count slots.  Days without any row are not listed (they have no reading to
+    anchor them); ``missing_slots`` measures gaps inside reporting days.
+    """
+    on_slot = (F.minute("ts") % 15 == 0) & (F.second("ts") == 0)
+    per = readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(
+        F.count_if(on_slot).alias("slots"),
+        F.count_if(on_slot & F.col("pm25").isNotNull()).alias("pm25_slots"))
+    return per.select("station_id", "day", F.col("slots").cast("long").alias("slots"),
+                      (F.lit(slots_per_day) - F.col("slots")).cast("long").alias("missing_slots"),
+                      round_half_even(safe_pct(F.col("pm25_slots"), F.lit(slots_per_day)), 1)
+                      .alias("pm25_coverage_pct"))
