@@ -26,11 +26,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,10 @@ FILES_SCHEMA = T.StructType([
     T.StructField("headers", T.ArrayType(T.StringType())),
 ])
 
+# Parsing runs in Python workers; ship this module's functions by value so the
+# workers need pandas and pyarrow but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _COLUMN_OF_HEADER = {config.TIMESTAMP_HEADER: "ts_text", config.REMARKS_HEADER: "remarks",
                      **{h: f"{m}_text" for m, h in config.MEASURE_HEADERS}}
 _XLSX_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -171,7 +177,8 @@ def _rows_of(name: str, headers: list[str], columns: list[list]) -> pd.DataFrame
         if col and col not in taken:
             taken.add(col)
             out[col] = [None if v is None else str(v) for v in values]
-    return pd.DataFrame(out, columns=ROW_COLUMNS)
+    frame = pd.DataFrame(out, columns=ROW_COLUMNS)
+    return frame.astype({c: object for c in ROW_COLUMNS if c != "row_no"}).astype({"row_no": "int64"})
 
 
 def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +186,9 @@ def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             name = path.rsplit("/", 1)[-1]
             headers, columns = parse_export(name, bytes(content))
-            yield _rows_of(name, headers, columns)
+            frame = _rows_of(name, headers, columns)
+            if len(frame):
+                yield frame
 
 
 def _parse_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
