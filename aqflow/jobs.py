@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqflow import config
 from aqflow.operators import analysis, cleaning, insights, quality, reports, search, stations, summary
 from aqflow.sources.tables import Tables
 
@@ -281,8 +280,6 @@ def dataset_extent(spark: SparkSession, base: str) -> DataFrame:
     return search.dataset_extent(t.stored_readings, t.stored_stations)
 
 
-MEASURES = config.MEASURES
-
 
 # ---- loads -------------------------------------------------------------------------------
 

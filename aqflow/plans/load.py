@@ -56,6 +56,17 @@ class LoadResult:
     def added_stations(self) -> DataFrame:
         return self.warehouse.load_rows("stations", self.load_id).drop("load_id")
 
+    def counts(self) -> DataFrame:
+        """One row: readings and station-days inserted by this load and skipped as already stored."""
+        batch = self.warehouse.batch(self.load_id)
+        n = lambda df: df.agg(F.count(F.lit(1))).scalar()
+        in_batch, inserted = n(batch), n(self.appended_readings())
+        days = n(batch.select("station_id", F.to_date("ts")).distinct())
+        days_inserted = n(self.appended_daily())
+        return self.warehouse.spark.range(1).select(
+            inserted.alias("readings_inserted"), (in_batch - inserted).alias("readings_skipped"),
+            days_inserted.alias("days_inserted"), (days - days_inserted).alias("days_skipped"))
+
 
 def new_load_id() -> str:
     """A unique, time-ordered load id."""

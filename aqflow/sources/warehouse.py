@@ -252,6 +252,14 @@ class Warehouse:
                     rows.append((name[len("load_id="):], steps, "done" in steps or SEED_LOAD in steps))
         return self.spark.createDataFrame(rows, "load_id string, steps array<string>, finished boolean")
 
+    def init(self) -> None:
+        """Create the station, reading and daily-summary tables if absent (empty, typed)."""
+        for table, schema, monthly in (("stations", STATIONS_SCHEMA, False), ("readings", READINGS_SCHEMA, True),
+                                       ("daily_summary", DAILY_SCHEMA, True)):
+            if not self._exists(table):
+                empty = self.spark.createDataFrame([], _with_partition_cols(schema, monthly))
+                self._write(empty, table, monthly)
+
     # ---- SQL access ----------------------------------------------------------------------
 
     def register_views(self, prefix: str = "") -> list[str]:

@@ -38,3 +38,20 @@ def test_resume_equals_uninterrupted(spark, scratch_dir, stop_after):
     resume_load(spark, wh, "L", t.export_rows, t.export_files, t.site_registry)
     assert unfinished_loads(wh) == []
     assert snapshot(wh) == snapshot(whole)
+
+
+def test_load_counts_and_init(spark, scratch_dir):
+    from aqflow.sources.warehouse import Warehouse
+    base = tables_dir("sf0.001")
+    t = Tables(spark, base)
+    empty = Warehouse(spark, scratch_dir + "/empty")
+    empty.init()
+    assert empty.readings().count() == 0 and empty.stations().count() == 0
+    wh = jobs.open_warehouse(spark, base, scratch_dir + "/wh")
+    res = run_load(spark, wh, t.export_rows, t.export_files, t.site_registry, steps=("stations", "batch", "readings", "daily_summary"))
+    c = res.counts().first()
+    assert c["readings_inserted"] == res.appended_readings().count() and c["readings_skipped"] >= 0
+    assert c["days_inserted"] == res.appended_daily().count() and c["days_skipped"] >= 0
+    again = run_load(spark, wh, t.export_rows, t.export_files, t.site_registry, steps=("stations", "batch", "readings", "daily_summary"))
+    c2 = again.counts().first()
+    assert c2["readings_inserted"] == 0 and c2["readings_skipped"] == c["readings_inserted"] + c["readings_skipped"]
