@@ -176,9 +176,21 @@ def resume_load(spark: SparkSession, warehouse: Warehouse, load_id: str, rows: D
 
 def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse, registry: DataFrame,
                 load_id: str | None = None, locale: config.Locale = config.Locale()) -> LoadResult:
-    """One load straight from a folder (or one file) of raw Parquet, CSV or XLSX exports."""
-    from aqflow.sources.exports import scan_exports
-    rows, files = scan_exports(spark, folder)
+    """One load straight from a folder (or one file) of raw Parquet, CSV or XLSX exports.
+
+    The parsed files are first written as this load's landed tables
+    (``landed_rows``, ``landed_files``), so the later steps read Parquet instead
+    of parsing every file again, and a resumed load reuses them.
+    """
+    from aqflow.sources.exports import FILES_SCHEMA, ROWS_SCHEMA, scan_exports
+    load_id = load_id or new_load_id()
+    if "landed" not in warehouse.done_steps(load_id):
+        rows, files = scan_exports(spark, folder)
+        warehouse.write_table(rows, "landed_rows", load_id)
+        warehouse.write_table(files, "landed_files", load_id)
+        warehouse.mark_done(load_id, "landed")
+    rows = warehouse.read_table("landed_rows", load_id, ROWS_SCHEMA).drop("load_id")
+    files = warehouse.read_table("landed_files", load_id, FILES_SCHEMA).drop("load_id")
     return run_load(spark, warehouse, rows, files, registry, load_id=load_id, locale=locale)
 
 

@@ -191,13 +191,47 @@ def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield frame
 
 
+def header_row(name: str, data: bytes) -> list[str]:
+    """The header row of one export file, reading as little of it as the format allows."""
+    fmt = file_format(name)
+    if fmt == "parquet":
+        import pyarrow.parquet as pq
+        return list(pq.ParquetFile(io.BytesIO(data)).schema_arrow.names)
+    if fmt == "csv":
+        import csv
+        text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline="")
+        return next(csv.reader(text), [])
+    if fmt == "xlsx":
+        with zipfile.ZipFile(io.BytesIO(data)) as zf:
+            if "xl/worksheets/sheet1.xml" not in zf.namelist() or "xl/sharedStrings.xml" in zf.namelist():
+                return parse_export(name, data)[0]
+            cells: dict[int, str] = {}
+            row_tag, cell_tag = f"{{{_XLSX_NS['m']}}}row", f"{{{_XLSX_NS['m']}}}c"
+            with zf.open("xl/worksheets/sheet1.xml") as sheet:
+                for _, el in ElementTree.iterparse(sheet, events=("end",)):
+                    if el.tag == cell_tag:
+                        ref = re.match(r"[A-Z]+", el.get("r", ""))
+                        col = 0
+                        for ch in (ref.group(0) if ref else ""):
+                            col = col * 26 + (ord(ch) - 64)
+                        v = el.find("m:v", _XLSX_NS)
+                        text = "".join(t.text or "" for t in el.iter(f"{{{_XLSX_NS['m']}}}t")) \
+                            if el.get("t") == "inlineStr" else (v.text if v is not None else None)
+                        cells[col - 1 if ref else len(cells)] = text
+                    elif el.tag == row_tag:
+                        break
+            width = max(cells) + 1 if cells else 0
+            return ["" if cells.get(i) is None else str(cells[i]) for i in range(width)]
+    raise ValueError(f"unsupported export file {name!r}: expected .parquet, .csv or .xlsx")
+
+
 def _parse_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         recs = []
         for path, content, length, mtime in zip(batch["path"], batch["content"], batch["length"],
                                                 batch["modificationTime"]):
             name = path.rsplit("/", 1)[-1]
-            headers, _ = parse_export(name, bytes(content))
+            headers = header_row(name, bytes(content))
             recs.append({"source_file": name, "file_format": file_format(name), "arrived_at": mtime,
                          "size_bytes": int(length), "headers": headers})
         yield pd.DataFrame(recs, columns=[f.name for f in FILES_SCHEMA.fields])

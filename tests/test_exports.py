@@ -99,3 +99,12 @@ def test_load_folder_then_rerun_appends_nothing(spark, export_dir, scratch_dir):
     assert again.appended_readings().count() == 0 and again.added_stations().count() == 0
     views = wh.register_views("t_")
     assert spark.sql("SELECT count(*) AS n FROM t_measurements").first()["n"] == 5 and len(views) == 3
+
+
+def test_header_row_matches_full_parse(export_dir):
+    from aqflow.sources.exports import header_row
+    for name in os.listdir(export_dir):
+        if name.endswith((".parquet", ".csv", ".xlsx")):
+            with open(os.path.join(export_dir, name), "rb") as f:
+                data = f.read()
+            assert header_row(name, data) == parse_export(name, data)[0], name
