@@ -200,6 +200,12 @@ def station_year_exceedance(spark: SparkSession, base: str) -> DataFrame:
     return reports.station_year_exceedance(t.stored_daily, t.stored_stations)
 
 
+def station_exceedance_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and pollutant with a limit: readings above it and their share."""
+    t = _t(spark, base)
+    return reports.station_exceedance_matrix(t.stored_readings, t.stored_stations)
+
+
 def approx_station_month_p95(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return reports.approx_station_month_p95(t.stored_readings, t.stored_stations)

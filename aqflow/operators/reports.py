@@ -158,3 +158,24 @@ def station_month_p95_exact(readings: DataFrame, stations: DataFrame) -> DataFra
     per = exact_percentiles(readings.withColumn("month", month_key("ts")), "pm25", [0.95], ["station_id", "month"])
     return with_station_names(per, stations).select("station", "month", F.col("n").alias("readings"),
                                                     F.col("value").alias("p95"))
+
+
+def station_exceedance_matrix(readings: DataFrame, stations: DataFrame,
+                              limits: dict[str, float] = config.LIMITS) -> DataFrame:
+    """Per station and limited pollutant: readings, readings strictly above the limit, and their share (1 dp).
+
+    One pass: all pollutants are counted in one aggregate per station, then
+    reshaped to one row per (station, pollutant) with ``inline``.
+    """
+    pols = list(limits)
+    aggs = []
+    for p in pols:
+        aggs += [F.count(p).alias(f"{p}__n"), F.count_if(F.col(p) > F.lit(float(limits[p]))).alias(f"{p}__over")]
+    per = readings.groupBy("station_id").agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(p).alias("pollutant"), F.lit(float(limits[p])).alias("limit"),
+                               F.col(f"{p}__n").alias("readings"), F.col(f"{p}__over").alias("over_limit"))
+                      for p in pols])
+    long = per.select("station_id", F.inline(pairs)).where(F.col("readings") > 0)
+    return (with_station_names(long, stations)
+            .select("station", "pollutant", "limit", "readings", "over_limit",
+                    round_half_even(safe_pct(F.col("over_limit"), F.col("readings")), 1).alias("exceed_pct")))
