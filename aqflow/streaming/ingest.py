@@ -12,6 +12,9 @@ source_file, row_no).
 Stations are registered from the landed-file manifest (``export_files``)
 before the stream starts, with the same numbering as a batch load; a
 micro-batch whose files bring a name not registered yet registers it then.
+A file's manifest row must exist before its rows land: rows of a file the
+manifest does not know have no header row to check and are not loaded (they
+appear in the quarantine of a batch load with reason ``unsupported_headers``).
 """
 
 from __future__ import annotations
