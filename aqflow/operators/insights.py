@@ -62,13 +62,31 @@ def _extremes(grain: DataFrame, keys: list[str], bucket: Column, label, names: S
                       label(F.col("_bb")).alias(names[2]), _r1(F.col("_bm")).alias(names[3]))
 
 
-def _daytype(grain: DataFrame, keys: list[str]) -> DataFrame:
+def _flat(grain: DataFrame, keys: list[str], wanted: set[str]) -> DataFrame | None:
+    """Fields that need one aggregation over the grain: day type, wind and overall, in one pass."""
     we = is_weekend(F.col("_date"))
-    return grain.groupBy(*keys).agg(
-        _r1(F.try_divide(F.sum(F.when(~we, F.col("_s"))), F.sum(F.when(~we, F.col("_c"))).cast("double")))
-        .alias("weekday_pm25"),
-        _r1(F.try_divide(F.sum(F.when(we, F.col("_s"))), F.sum(F.when(we, F.col("_c"))).cast("double")))
-        .alias("weekend_pm25"))
+    cols: list[Column] = []
+    if wanted & set(DAYTYPE_FIELDS):
+        cols += [F.try_divide(F.sum(F.when(~we, F.col("_s"))), F.sum(F.when(~we, F.col("_c"))).cast("double"))
+                 .alias("_wd"),
+                 F.try_divide(F.sum(F.when(we, F.col("_s"))), F.sum(F.when(we, F.col("_c"))).cast("double"))
+                 .alias("_we")]
+    if wanted & set(WIND_FIELDS):
+        cols += [_mean("_calm_s", "_calm_c").alias("_calm"), _mean("_windy_s", "_windy_c").alias("_windy")]
+    if wanted & {"mean_pm25", "peak_pm25"}:
+        cols += [_mean("_s", "_c").alias("_mean"), F.max("_max").alias("_peak")]
+    if not cols:
+        return None
+    res = grain.groupBy(*keys).agg(*cols)
+    out: list[Column] = []
+    if wanted & set(DAYTYPE_FIELDS):
+        out += [_r1(F.col("_wd")).alias("weekday_pm25"), _r1(F.col("_we")).alias("weekend_pm25")]
+    if wanted & set(WIND_FIELDS):
+        out += [_r1(F.col("_calm")).alias("calm_pm25"), _r1(F.col("_windy")).alias("windy_pm25"),
+                _r1(F.col("_calm") - F.col("_windy")).alias("wind_lift")]
+    if wanted & {"mean_pm25", "peak_pm25"}:
+        out += [_r1(F.col("_mean")).alias("mean_pm25"), _r1(F.col("_peak")).alias("peak_pm25")]
+    return res.select(*keys, *out)
 
 
 def _exceedance(grain: DataFrame, keys: list[str], limit: float) -> DataFrame:
@@ -81,17 +99,6 @@ def _exceedance(grain: DataFrame, keys: list[str], limit: float) -> DataFrame:
              .alias("naaqs_exceed_pct"))
 
 
-def _wind(grain: DataFrame, keys: list[str]) -> DataFrame:
-    res = grain.groupBy(*keys).agg(_mean("_calm_s", "_calm_c").alias("_calm"),
-                                   _mean("_windy_s", "_windy_c").alias("_windy"))
-    return res.select(*keys, _r1(F.col("_calm")).alias("calm_pm25"), _r1(F.col("_windy")).alias("windy_pm25"),
-                      _r1(F.col("_calm") - F.col("_windy")).alias("wind_lift"))
-
-
-def _overall(grain: DataFrame, keys: list[str]) -> DataFrame:
-    return grain.groupBy(*keys).agg(_r1(_mean("_s", "_c")).alias("mean_pm25"), _r1(F.max("_max")).alias("peak_pm25"))
-
-
 def _keyed(readings: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
     if keys:
         return readings, list(keys), False
@@ -140,14 +147,11 @@ def insights(readings: DataFrame, keys: Sequence[str] = (), fields: Sequence[str
         parts.append(_extremes(grain, k, F.month("_date"), month_abbr, MONTH_FIELDS))
     if wanted & set(HOUR_FIELDS):
         parts.append(_extremes(grain, k, F.col("_hour"), hour_label, HOUR_FIELDS))
-    if wanted & set(DAYTYPE_FIELDS):
-        parts.append(_daytype(grain, k))
     if wanted & set(EXCEED_FIELDS):
         parts.append(_exceedance(grain, k, limit))
-    if wanted & set(WIND_FIELDS):
-        parts.append(_wind(grain, k))
-    if "mean_pm25" in wanted or "peak_pm25" in wanted:
-        parts.append(_overall(grain, k))
+    flat = _flat(grain, k, wanted)
+    if flat is not None:
+        parts.append(flat)
     if not pooled:
         return _join_all(parts, k, False).select(*k, *fields)
     # One record even over an empty table: the parts are left-joined to a single literal row.
