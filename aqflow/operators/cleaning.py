@@ -37,11 +37,11 @@ def headers_accepted(headers: Column,
 def file_table(files: DataFrame, registry: DataFrame,
                locale: config.Locale = config.Locale()) -> DataFrame:
     """Per landed file: station naming, acceptance and which measure headers are present."""
-    names = station_from_file_name(files.select("source_file"), registry, locale)
+    names = station_from_file_name(files.select("source_file", "headers"), registry, locale, keep=("headers",))
     present = [F.array_contains(F.col("headers"), F.lit(config.HEADER_OF[m])).alias(f"_has_{m}")
                for m in config.MEASURES]
-    facts = files.select("source_file", headers_accepted(F.col("headers")).alias("accepted"), *present)
-    return names.join(facts, "source_file", "inner")
+    return names.select("source_file", "site_token", "station_name", "city", "state", "registered",
+                        headers_accepted(F.col("headers")).alias("accepted"), *present)
 
 
 def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,

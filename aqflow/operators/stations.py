@@ -28,19 +28,19 @@ def file_stem(source_file: Column) -> Column:
 
 
 def station_from_file_name(files: DataFrame, registry: DataFrame,
-                           locale: config.Locale = config.Locale()) -> DataFrame:
+                           locale: config.Locale = config.Locale(), keep: tuple[str, ...] = ()) -> DataFrame:
     """Site token, station name and location of each export file.
 
     ``files`` needs ``source_file``; ``registry`` has ``site_token, display_name,
     city, state``.  A registered token gives the registry's cleaned display name
     and location; otherwise the name is parsed from the stem and the station is
     placed at ``locale``.  Whole-token matching means ``site_134`` never matches
-    inside ``site_1345``.
+    inside ``site_1345``.  Columns named in ``keep`` are passed through.
     """
     stem = file_stem(F.col("source_file"))
     token = F.regexp_extract(stem, SITE_TOKEN_PATTERN, 1)
     named = files.select(
-        "source_file",
+        "source_file", *keep,
         stem.alias("_stem"),
         F.when(token != F.lit(""), token).otherwise(F.lit(UNKNOWN_SITE)).alias("site_token"),
     )
@@ -62,6 +62,7 @@ def station_from_file_name(files: DataFrame, registry: DataFrame,
         F.when(registered, F.col("_reg_city")).otherwise(F.lit(locale.city)).alias("city"),
         F.when(registered, F.col("_reg_state")).otherwise(F.lit(locale.state)).alias("state"),
         registered.alias("registered"),
+        *keep,
     )
 
 
