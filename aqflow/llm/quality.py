@@ -110,14 +110,19 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epoch
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Train on at most ``rows`` documents that ``labels(doc_id, label)`` marks 0 or 1.
 
-    Rows with another or no label are left out.  The driver holds the sample's packed features.
+    Rows with another or no label are left out.
     """
     chosen = (labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    found = sorted((r["label"], r["features"], r["counts"]) for r in _feature_counts(sample).toLocalIterator())
-    examples = [(unpack(f, np.uint32, True), unpack(n, np.uint32)) for _, f, n in found]
-    return fit(examples, np.array([r[0] for r in found], int))
+    def learn(batches):
+        found = sorted((r["label"], r["features"], r["counts"]) for batch in batches for r in batch.to_pylist())
+        model = fit([(unpack(f, np.uint32, True), unpack(n, np.uint32)) for _, f, n in found], np.array([r[0] for r in found], int))
+        yield pa.RecordBatch.from_pydict({"table": [model.table.astype(np.float32).tobytes()], "bias": [model.bias]})
+
+    # One task learns from the sample; the driver gets the finished table.
+    model = _feature_counts(sample).repartition(1).mapInArrow(learn, "table binary, bias double").first()
+    return QualityModel(np.frombuffer(model["table"], np.float32), model["bias"]) if model else fit([], np.zeros(0, int))
 
 
 def _scores(model: QualityModel, column: pa.Array) -> np.ndarray:
