@@ -118,7 +118,7 @@ WINDY_FROM = 3.0
 # Text forms of the reading time that a load accepts.
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}(:\d{2})?|T\d{2}:\d{2}:\d{2})$"
 # A measure is a number only when written as an optionally signed decimal.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Where a station of an unregistered site is placed by default.
 DEFAULT_CITY = "Amberfield"

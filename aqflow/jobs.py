@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow.operators import analysis, cleaning, insights, quality, reports, search, stations, summary
+from aqflow.session import new_run_dir
 from aqflow.sources.tables import Tables
 
 
@@ -35,16 +36,23 @@ def cleaned_readings(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.cleaned_readings(t.export_rows, t.export_files, t.site_registry)
 
 
-def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Per landed file: rows read, dropped for bad time text, kept, and PM2.5 availability."""
+def _stored(df: DataFrame, label: str, target: str | None) -> DataFrame:
+    """Write ``df`` as a table to ``target``, by default a new folder of the shared one, and read it back."""
+    target = target or new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def ingest_audit(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the audit table: per landed file rows read, dropped for bad time text, kept, and PM2.5 availability."""
     t = _t(spark, base)
-    return cleaning.ingest_audit(t.export_rows, t.export_files)
+    return _stored(cleaning.ingest_audit(t.export_rows, t.export_files), "ingest-audit", target)
 
 
-def rejected_export_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Export rows no load accepts, with the reason."""
+def rejected_export_rows(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the quarantine table: export rows no load accepts, with the reason."""
     t = _t(spark, base)
-    return cleaning.rejected_export_rows(t.export_rows, t.export_files)
+    return _stored(cleaning.rejected_export_rows(t.export_rows, t.export_files), "rejected-rows", target)
 
 
 def duplicate_reading_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -292,7 +300,6 @@ def dataset_extent(spark: SparkSession, base: str) -> DataFrame:
 def open_warehouse(spark: SparkSession, base: str, target: str | None = None):
     """A warehouse at ``target`` (default: a fresh folder under the shared folder) that
     adopts the stored tables of ``base`` as its earlier loads."""
-    from aqflow.session import new_run_dir
     from aqflow.sources.warehouse import Warehouse
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
     wh.adopt(base)
@@ -331,7 +338,6 @@ def export_search_csv(spark: SparkSession, base: str, p: str = "pm25", d_from=No
                       station: str | None = None, granularity: str = "raw", prefix: str = "search",
                       target: str | None = None) -> DataFrame:
     """Write the search result as one CSV file and return the file read back."""
-    from aqflow.session import new_run_dir
     from aqflow.sources.csv_export import export_file_name, read_export, write_single_csv
     t = _t(spark, base)
     if d_from is None or d_to is None:

@@ -241,7 +241,8 @@ def _parse_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def list_export_files(spark: SparkSession, path: str, formats: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """The export files at ``path`` (a file or a folder), as a ``binaryFile`` frame."""
-    glob = "*.{" + ",".join(formats) + "}"
+    # Hadoop's patterns know no flag for case.
+    glob = "*.{" + ",".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in f) for f in formats) + "}"
     reader = spark.read.format("binaryFile")
     if not re.search(r"\.(" + "|".join(formats) + r")$", path, re.IGNORECASE):
         reader = reader.option("pathGlobFilter", glob)
