@@ -23,12 +23,15 @@ all executors.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import math
 import posixpath
 import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -69,18 +72,23 @@ def file_format(name: str) -> str | None:
 
 # ---- per-file parsers (run inside tasks) -----------------------------------------------
 
+def _plain(number: str) -> str:
+    """A number's text without an exponent, which cleaning would refuse."""
+    return format(Decimal(number), "f") if "e" in number.lower() else number
+
+
 def _text(v) -> str | None:
-    """A cell as the text it was written as; None for a missing value."""
+    """A cell as text that cleaning accepts; None for a missing value.  Zoned times are given in UTC."""
     if v is None:
         return None
     if isinstance(v, float):
-        if v != v:
+        if not math.isfinite(v):
             return "NaN"
-        return repr(v) if not v.is_integer() else str(int(v)) if abs(v) < 1e15 else repr(v)
-    if isinstance(v, pd.Timestamp):
-        return v.strftime("%Y-%m-%d %H:%M:%S")
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
+        return str(int(v)) if v.is_integer() else _plain(repr(v))
+    if isinstance(v, Decimal):
+        return format(v, "f")
+    if isinstance(v, dt.datetime):
+        return (v.astimezone(dt.timezone.utc) if v.tzinfo else v).strftime("%Y-%m-%d %H:%M:%S")
     return str(v)
 
 
@@ -93,59 +101,78 @@ def _parquet_table(data: bytes) -> tuple[list[str], list[list]]:
 
 
 def _csv_table(data: bytes) -> tuple[list[str], list[list]]:
+    if not data.strip():
+        return [], []
     frame = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_filter=False,
                         encoding="utf-8-sig", skip_blank_lines=False)
     headers = [str(h) for h in frame.columns]
     return headers, [frame.iloc[:, i].tolist() for i in range(frame.shape[1])]
 
 
-def _xlsx_cells(data: bytes) -> list[list[str | None]]:
-    """Rows of the first worksheet as text cells (shared and inline strings resolved)."""
+def _xml(zf: zipfile.ZipFile, name: str) -> ElementTree.Element:
+    return ElementTree.fromstring(zf.read(name)) if name in zf.namelist() else ElementTree.Element("none")
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a date or time."""
+    styles = _xml(zf, "xl/styles.xml")
+    # Built-in number formats 14 to 22 and 45 to 47 are dates and times.
+    dates = {*range(14, 23), *range(45, 48)}
+    for fmt in styles.iterfind("m:numFmts/m:numFmt", _XLSX_NS):
+        # Quoted text, bracketed colours and escaped letters say nothing about the kind.
+        if re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", fmt.get("formatCode", "")), re.IGNORECASE):
+            dates.add(int(fmt.get("numFmtId")))
+    return {i for i, xf in enumerate(styles.iterfind("m:cellXfs/m:xf", _XLSX_NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _first_sheet(zf: zipfile.ZipFile, workbook: ElementTree.Element) -> str:
+    first = workbook.find("m:sheets/m:sheet", _XLSX_NS)
+    for rel in _xml(zf, "xl/_rels/workbook.xml.rels"):
+        if first is not None and rel.get("Id") == first.get(_REL_NS):
+            return posixpath.normpath(posixpath.join("/xl", rel.get("Target", ""))).lstrip("/")
+    return "xl/worksheets/sheet1.xml"
+
+
+def _xlsx_rows(data: bytes) -> Iterator[list[str | None]]:
+    """Rows of the workbook's first sheet as text cells, read one at a time."""
+    main = f"{{{_XLSX_NS['m']}}}"
+
+    def joined(el: ElementTree.Element) -> str:
+        return "".join(t.text or "" for t in el.iter(main + "t"))
+
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        names = set(zf.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _XLSX_NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_XLSX_NS['m']}}}t")))
-        sheet = "xl/worksheets/sheet1.xml"
-        if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
-            wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-            first = wb.find("m:sheets/m:sheet", _XLSX_NS)
-            rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-            if first is not None:
-                rid = first.get(_REL_NS)
-                for rel in rels:
-                    if rel.get("Id") == rid:
-                        target = rel.get("Target", "")
-                        sheet = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
-                            posixpath.join("xl", target))
-        root = ElementTree.fromstring(zf.read(sheet))
-    rows: list[list[str | None]] = []
-    for row in root.iter(f"{{{_XLSX_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _XLSX_NS):
-            ref = c.get("r", "")
-            letters = re.match(r"[A-Z]+", ref)
-            col = 0
-            for ch in (letters.group(0) if letters else ""):
-                col = col * 26 + (ord(ch) - 64)
-            col = col - 1 if letters else len(cells)
-            kind = c.get("t")
-            v = c.find("m:v", _XLSX_NS)
-            if kind == "s" and v is not None:
-                cells[col] = shared[int(v.text)]
-            elif kind == "inlineStr":
-                cells[col] = "".join(t.text or "" for t in c.iter(f"{{{_XLSX_NS['m']}}}t"))
-            else:
-                cells[col] = v.text if v is not None else None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        workbook = _xml(zf, "xl/workbook.xml")
+        shared = [joined(si) for si in _xml(zf, "xl/sharedStrings.xml").iterfind("m:si", _XLSX_NS)]
+        dates = _date_styles(zf)
+        options = workbook.find("m:workbookPr", _XLSX_NS)
+        from_1904 = options is not None and options.get("date1904") in ("1", "true")
+        day_zero = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+        with zf.open(_first_sheet(zf, workbook)) as sheet:
+            for _, row in ElementTree.iterparse(sheet):
+                if row.tag != main + "row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for c in row.iterfind("m:c", _XLSX_NS):
+                    col = 0
+                    for ch in re.match("[A-Z]*", c.get("r", "")).group():
+                        col = col * 26 + ord(ch) - 64
+                    kind, text = c.get("t", "n"), c.findtext("m:v", None, _XLSX_NS)
+                    if kind == "inlineStr":
+                        text = joined(c)
+                    elif text and kind == "s":
+                        text = shared[int(text)]
+                    elif text and kind == "n":
+                        if int(c.get("s", 0)) in dates:
+                            text = _text(day_zero + dt.timedelta(seconds=round(float(text) * 86400)))
+                        else:
+                            text = _plain(text)
+                    cells[col - 1 if col else len(cells)] = text
+                yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+                row.clear()
 
 
 def _xlsx_table(data: bytes) -> tuple[list[str], list[list]]:
-    rows = _xlsx_cells(data)
+    rows = list(_xlsx_rows(data))
     if not rows:
         return [], []
     headers = ["" if h is None else str(h) for h in rows[0]]
@@ -202,26 +229,7 @@ def header_row(name: str, data: bytes) -> list[str]:
         text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline="")
         return next(csv.reader(text), [])
     if fmt == "xlsx":
-        with zipfile.ZipFile(io.BytesIO(data)) as zf:
-            if "xl/worksheets/sheet1.xml" not in zf.namelist() or "xl/sharedStrings.xml" in zf.namelist():
-                return parse_export(name, data)[0]
-            cells: dict[int, str] = {}
-            row_tag, cell_tag = f"{{{_XLSX_NS['m']}}}row", f"{{{_XLSX_NS['m']}}}c"
-            with zf.open("xl/worksheets/sheet1.xml") as sheet:
-                for _, el in ElementTree.iterparse(sheet, events=("end",)):
-                    if el.tag == cell_tag:
-                        ref = re.match(r"[A-Z]+", el.get("r", ""))
-                        col = 0
-                        for ch in (ref.group(0) if ref else ""):
-                            col = col * 26 + (ord(ch) - 64)
-                        v = el.find("m:v", _XLSX_NS)
-                        text = "".join(t.text or "" for t in el.iter(f"{{{_XLSX_NS['m']}}}t")) \
-                            if el.get("t") == "inlineStr" else (v.text if v is not None else None)
-                        cells[col - 1 if ref else len(cells)] = text
-                    elif el.tag == row_tag:
-                        break
-            width = max(cells) + 1 if cells else 0
-            return ["" if cells.get(i) is None else str(cells[i]) for i in range(width)]
+        return ["" if h is None else h for h in next(_xlsx_rows(data), [])]
     raise ValueError(f"unsupported export file {name!r}: expected .parquet, .csv or .xlsx")
 
 

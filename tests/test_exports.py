@@ -1,6 +1,9 @@
 """Raw export files of all three formats read into the landed-export tables and loaded."""
 
+import datetime as dt
+import io
 import os
+import zipfile
 
 import pandas as pd
 import pyarrow as pa
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aqflow import config
 from aqflow.operators.cleaning import cleaned_readings, ingest_audit
-from aqflow.sources.exports import parse_export, scan_exports
+from aqflow.sources.exports import header_row, parse_export, scan_exports
 from xlsx_writer import write_xlsx
 
 HEAD = ["Timestamp", "PM2.5 (µg/m³)", "PM10 (µg/m³)", "NO2 (µg/m³)", "SO2 (µg/m³)", "CO (mg/m³)", "Ozone (µg/m³)"]
@@ -102,9 +105,47 @@ def test_load_folder_then_rerun_appends_nothing(spark, export_dir, scratch_dir):
 
 
 def test_header_row_matches_full_parse(export_dir):
-    from aqflow.sources.exports import header_row
     for name in os.listdir(export_dir):
         if name.endswith((".parquet", ".csv", ".xlsx")):
             with open(os.path.join(export_dir, name), "rb") as f:
                 data = f.read()
             assert header_row(name, data) == parse_export(name, data)[0], name
+
+
+def test_typed_parquet_values_become_plain_text():
+    utc = dt.datetime(2025, 1, 1, 6, 15, tzinfo=dt.timezone.utc)
+    out = io.BytesIO()
+    pq.write_table(pa.table({"Timestamp": pa.array([utc], pa.timestamp("us", "UTC")), "v": [0.00005], "w": [1e16]}), out)
+    assert parse_export("a.parquet", out.getvalue())[1] == [["2025-01-01 06:15:00"], ["0.00005"], ["10000000000000000"]]
+
+
+def test_xlsx_dates_and_sheet_order(scratch_dir):
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    path = os.path.join(scratch_dir, "a.xlsx")
+    with zipfile.ZipFile(path, "w") as zf:
+        # The workbook lists the second file first.
+        zf.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="b" sheetId="2" r:id="r2"/>'
+                                       '<sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="r1" Type="t" Target="worksheets/sheet1.xml"/><Relationship Id="r2" Type="t" Target="worksheets/sheet2.xml"/></Relationships>')
+        zf.writestr("xl/styles.xml", f'<styleSheet {main}><numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm\\-dd hh:mm"/>'
+                    '<numFmt numFmtId="171" formatCode="0.0 &quot;days&quot;"/></numFmts>'
+                    '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/><xf numFmtId="22"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>')
+        zf.writestr("xl/worksheets/sheet2.xml", f'<worksheet {main}><sheetData><row r="1"><c r="A1" t="str"><v>Timestamp</v></c><c r="B1" t="str"><v>x</v></c></row>'
+                    '<row r="2"><c r="A2" s="1"><v>45658.25</v></c><c r="B2" s="3"><v>5.0000000000000002E-5</v></c></row>'
+                    '<row r="3"><c r="A3" s="2"><v>45658.260416666664</v></c></row></sheetData></worksheet>')
+    with open(path, "rb") as f:
+        data = f.read()
+    headers, columns = parse_export("a.xlsx", data)
+    assert headers == header_row("a.xlsx", data) == ["Timestamp", "x"]
+    assert columns == [["2025-01-01 06:00:00", "2025-01-01 06:15:00"], ["0.000050000000000000002", None]]
+
+
+def test_empty_csv_and_load_command(spark, export_dir, scratch_dir):
+    import load_exports
+    with open(os.path.join(export_dir, "site_9_Nothing.csv"), "w"):
+        pass
+    counts = load_exports.load(spark, export_dir, os.path.join(scratch_dir, "wh"))
+    assert counts.first()["readings_inserted"] == 5
