@@ -3,6 +3,8 @@
 Every job takes ``(spark, base)`` where ``base`` is a folder of Parquet tables
 (``export_rows``, ``export_files``, ``site_registry``, ``stored_stations``,
 ``stored_readings``, ``stored_daily``), plus keyword parameters with defaults.
+Jobs that read only stored tables also take a ``Warehouse`` as ``base`` and then
+cover all that was loaded into it.
 Jobs that write (loads, quarantine, audit, insights, CSV export, streams) put
 their output in a fresh folder under the session's shared folder
 (``spark.checkpoint.dir``) unless given a ``target``.
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from aqflow.operators import analysis, cleaning, insights, quality, reports, search, stations, summary
 from aqflow.session import new_run_dir
 from aqflow.sources.tables import Tables
+from aqflow.sources.warehouse import Warehouse
 
 
-def _t(spark: SparkSession, base: str) -> Tables:
-    return Tables(spark, base)
+def _t(spark: SparkSession, base: str | Warehouse) -> Tables | Warehouse:
+    return base if isinstance(base, Warehouse) else Tables(spark, base)
 
 
 # ---- ingest-side views -------------------------------------------------------------------
@@ -246,6 +249,11 @@ def station_month_p95(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- search ------------------------------------------------------------------------------
 
+def _month_col(readings: DataFrame) -> str | None:
+    """The partition column of a warehouse's readings."""
+    return "month" if "month" in readings.columns else None
+
+
 def _search(spark: SparkSession, base: str, d_from, d_to, station) -> DataFrame:
     t = _t(spark, base)
     readings = t.stored_readings
@@ -256,7 +264,7 @@ def _search(spark: SparkSession, base: str, d_from, d_to, station) -> DataFrame:
             return readings.limit(0)
         d_from = d_from or ext["lo"].date()
         d_to = d_to or ext["hi"].date()
-    return search.filter_search(readings, t.stored_stations, d_from, d_to, station)
+    return search.filter_search(readings, t.stored_stations, d_from, d_to, station, _month_col(readings))
 
 
 def station_date_series(spark: SparkSession, base: str, p: str = "pm25", d_from=None, d_to=None,
@@ -300,7 +308,6 @@ def dataset_extent(spark: SparkSession, base: str) -> DataFrame:
 def open_warehouse(spark: SparkSession, base: str, target: str | None = None):
     """A warehouse at ``target`` (default: a fresh folder under the shared folder) that
     adopts the stored tables of ``base`` as its earlier loads."""
-    from aqflow.sources.warehouse import Warehouse
     wh = Warehouse(spark, target or new_run_dir(spark, "warehouse"))
     wh.adopt(base)
     return wh
@@ -344,7 +351,7 @@ def export_search_csv(spark: SparkSession, base: str, p: str = "pm25", d_from=No
         ext = t.stored_readings.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         d_from = d_from or (ext["lo"].date() if ext["lo"] else None)
         d_to = d_to or (ext["hi"].date() if ext["hi"] else None)
-    filtered = (search.filter_search(t.stored_readings, t.stored_stations, d_from, d_to, station)
+    filtered = (search.filter_search(t.stored_readings, t.stored_stations, d_from, d_to, station, _month_col(t.stored_readings))
                 if d_from is not None else t.stored_readings.limit(0))
     result = search.resample(filtered, p, granularity)
     folder = target or new_run_dir(spark, "export")

@@ -38,6 +38,8 @@ from aqflow.sources.warehouse import Warehouse
 
 STEPS: tuple[str, ...] = ("stations", "batch", "readings", "daily_summary", "insights", "audit", "quarantine")
 DONE = "done"
+# Marks the loads of a stream, which its own checkpoint recovers.
+STREAMED = "streamed"
 
 
 @dataclass
@@ -103,20 +105,25 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
     """Run (or resume) the load ``load_id`` of export ``rows`` described by ``files``.
 
     ``steps`` limits the run to a subset, in order; steps already committed for
-    this load are skipped.  ``order_cols`` decides which copy of a repeated
+    this load are skipped.  The first run of a load records its steps, unless
+    ``Warehouse.plan_steps`` has done so; it is finished when those are committed.  ``order_cols`` decides which copy of a repeated
     (station_id, ts) the batch keeps; ``arrived_at`` may be among them.
     """
     load_id = load_id or new_load_id()
     wh = warehouse
     done = wh.done_steps(load_id)
+    planned = wh.planned_steps(load_id)
+    if planned is None:
+        planned = list(steps)
+        wh.plan_steps(load_id, planned)
     ran: list[str] = []
 
     def step(name: str) -> bool:
         return name in steps and name not in done
 
     if step("stations"):
-        new = stations.register_stations(station_candidates(files, registry, locale), wh.stations(exclude_load=load_id))
-        wh.write_stations(new, load_id)
+        # This load's own stations count as stored: if it stopped after writing them, they keep their ids.
+        wh.add_stations(stations.register_stations(station_candidates(files, registry, locale), wh.stations()), load_id)
         wh.mark_done(load_id, "stations")
         ran.append("stations")
 
@@ -157,21 +164,26 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         wh.mark_done(load_id, "quarantine")
         ran.append("quarantine")
 
-    if set(STEPS) <= done | set(ran) and DONE not in done:
+    if set(planned) <= done | set(ran) and DONE not in done:
         wh.mark_done(load_id, DONE)
     return LoadResult(load_id, ran, wh)
 
 
 def unfinished_loads(warehouse: Warehouse) -> list[str]:
-    """Loads that committed some steps but not all, oldest first (one row per load)."""
-    rows = warehouse.loads().where(~F.col("finished")).select("load_id").collect()
+    """Loads that committed some steps but not all, oldest first (one row per load).
+
+    Micro-batches of a stream are left out: the stream finishes them when it starts again.
+    """
+    rows = (warehouse.loads().where(~F.col("finished") & ~F.array_contains("steps", STREAMED))
+            .select("load_id").collect())
     return sorted(r["load_id"] for r in rows)
 
 
 def resume_load(spark: SparkSession, warehouse: Warehouse, load_id: str, rows: DataFrame, files: DataFrame,
                 registry: DataFrame, locale: config.Locale = config.Locale()) -> LoadResult:
     """Finish a load that stopped: its committed steps are kept, the rest are redone."""
-    return run_load(spark, warehouse, rows, files, registry, load_id=load_id, locale=locale)
+    steps = tuple(warehouse.planned_steps(load_id) or STEPS)
+    return run_load(spark, warehouse, rows, files, registry, load_id=load_id, steps=steps, locale=locale)
 
 
 def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse, registry: DataFrame,

@@ -9,9 +9,11 @@ Layout under one root folder::
     audit/load_id=<id>/                    per-file ingest audit of each load
     quarantine/load_id=<id>/               rejected export rows of each load
     insights/                              the latest insights record (JSON, replaced by each load)
+    waiting/load_id=<id>/                  streamed rows whose file is not in the manifest yet
+    released/load_id=<id>/                 files whose waiting rows a micro-batch took over
     load_log/load_id=<id>/<step>           marker file of each step a load has committed
 
-Every load writes only its own ``load_id`` partitions, with dynamic partition
+Stations are only ever added.  Of the other tables every load writes only its own ``load_id`` partitions, with dynamic partition
 overwrite, so re-running a stopped load replaces whatever part of its output
 was written and never touches another load's rows.  Readers see the union of
 all loads; queries over months prune on the ``month`` partition column.
@@ -20,7 +22,7 @@ all loads; queries over months prune on the ``month`` partition column.
 from __future__ import annotations
 
 import datetime as dt
-
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,8 @@ INSIGHTS_SCHEMA = T.StructType([
 ])
 
 SEED_LOAD = "seed"
+# Start of the name of the marker file that lists a load's steps.
+PLANNED = "steps="
 
 
 def _with_partition_cols(schema: T.StructType, monthly: bool) -> T.StructType:
@@ -167,14 +171,33 @@ class Warehouse:
         return self._union_base(own, "stored_daily", DAILY_SCHEMA, "summary_date", exclude_load, months,
                                 as_date=True)
 
+    # The stored tables of all loads, under the names they have in a folder of tables.
+
+    @property
+    def stored_stations(self) -> DataFrame:
+        return self.stations().drop("load_id")
+
+    @property
+    def stored_readings(self) -> DataFrame:
+        return self.readings().drop("load_id")
+
+    @property
+    def stored_daily(self) -> DataFrame:
+        return self.daily_summary().drop("load_id", "month")
+
     def load_rows(self, table: str, load_id: str) -> DataFrame:
         """The rows ``load_id`` wrote to ``table`` (``seed``: the adopted table)."""
         reader = {"stations": self.stations, "readings": self.readings, "daily_summary": self.daily_summary}[table]
         return reader().where(F.col("load_id") == F.lit(load_id))
 
-    def write_stations(self, df: DataFrame, load_id: str) -> None:
+    def add_stations(self, df: DataFrame, load_id: str) -> None:
+        """Append new stations.  Rows once written stay, because readings may carry their ids already.
+
+        One file holds them all, so a stop leaves either all of them or none.
+        """
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in STATIONS_SCHEMA.fields])
-        self._write(out.withColumn("load_id", F.lit(load_id)), "stations", False)
+        (out.withColumn("load_id", F.lit(load_id)).coalesce(1)
+         .write.mode("append").partitionBy("load_id").parquet(self.path("stations")))
 
     def write_readings(self, df: DataFrame, load_id: str, table: str = "readings") -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in READINGS_SCHEMA.fields if f.name != "inserted_at"]
@@ -233,7 +256,18 @@ class Warehouse:
         folder, fs = self._fs_path(f"load_id={load_id}")
         if not fs.exists(folder):
             return set()
-        return {st.getPath().getName() for st in fs.listStatus(folder)}
+        names = {st.getPath().getName() for st in fs.listStatus(folder)}
+        return {n for n in names if not n.startswith(PLANNED)}
+
+    def plan_steps(self, load_id: str, steps: Sequence[str]) -> None:
+        """Record which steps ``load_id`` consists of; a load that stops is finished with these."""
+        self.mark_done(load_id, PLANNED + ",".join(steps))
+
+    def planned_steps(self, load_id: str) -> list[str] | None:
+        """The steps recorded for ``load_id``, None for a load that recorded none."""
+        folder, fs = self._fs_path(f"load_id={load_id}")
+        names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+        return next((n[len(PLANNED):].split(",") for n in names if n.startswith(PLANNED)), None)
 
     def mark_done(self, load_id: str, step: str) -> None:
         """Commit ``step`` of ``load_id``: create its marker file (after the step's output is written)."""

@@ -9,12 +9,15 @@ by an earlier load or micro-batch win, so of several copies of a key the first
 to arrive is kept; within one micro-batch the order is (arrived_at,
 source_file, row_no).
 
-Stations are registered from the landed-file manifest (``export_files``)
-before the stream starts, with the same numbering as a batch load; a
-micro-batch whose files bring a name not registered yet registers it then.
-A file's manifest row must exist before its rows land: rows of a file the
-manifest does not know have no header row to check and are not loaded (they
-appear in the quarantine of a batch load with reason ``unsupported_headers``).
+The manifest (``export_files`` rows) lands in a folder of its own and is read
+again in every micro-batch.  Rows whose file it does not list yet have no
+header row to check, so they wait in the warehouse; the manifest is a source of
+the stream too, so its new rows start the micro-batch that takes the waiting
+rows over.
+
+Stations may be registered from the known manifest before the stream starts,
+with the same numbering as a batch load; a micro-batch whose files bring a name
+not registered yet registers it then.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aqflow import config
 from aqflow.operators.cleaning import READING_COLUMNS
-from aqflow.plans.load import run_load
+from aqflow.plans.load import STREAMED, run_load
+from aqflow.sources.exports import FILES_SCHEMA
 from aqflow.sources.warehouse import Warehouse
 
 EXPORT_ROWS_SCHEMA = T.StructType(
@@ -35,6 +39,7 @@ EXPORT_ROWS_SCHEMA = T.StructType(
     + [T.StructField(f"{m}_text", T.StringType()) for m in config.MEASURES]
     + [T.StructField("remarks", T.StringType())])
 
+_FILE_NAME = T.StructType([T.StructField("source_file", T.StringType())])
 STREAM_STEPS = ("stations", "batch", "readings")
 ARRIVAL_ORDER = ("arrived_at", "source_file", "row_no")
 
@@ -46,11 +51,32 @@ def register_manifest_stations(spark: SparkSession, warehouse: Warehouse, files:
     run_load(spark, warehouse, empty, files, registry, load_id=f"{prefix}stations", steps=("stations",))
 
 
-def start_stream_ingest(spark: SparkSession, landing_dir: str, files: DataFrame, registry: DataFrame,
+def with_waiting_rows(warehouse: Warehouse, rows: DataFrame, files: DataFrame, load_id: str) -> DataFrame:
+    """``rows`` and the earlier rows whose file ``files`` lists by now; rows of unlisted files are kept for later.
+
+    Both decisions are written before anything is loaded, so a replay that sees a longer manifest
+    loses no row.  A row that it meets twice is stored once, as any repeated reading.
+    """
+    def others(table: str, schema: T.StructType) -> DataFrame:
+        return warehouse.read_table(table, schema=schema).where(F.col("load_id") != load_id).drop("load_id")
+
+    if "waiting" not in warehouse.done_steps(load_id):
+        listed = files.select("source_file").distinct()
+        ready = (others("waiting", EXPORT_ROWS_SCHEMA).select("source_file").distinct()
+                 .join(listed, "source_file", "left_semi")
+                 .join(others("released", _FILE_NAME), "source_file", "left_anti"))
+        warehouse.write_table(ready, "released", load_id)
+        warehouse.write_table(rows.join(listed, "source_file", "left_anti"), "waiting", load_id)
+        warehouse.mark_done(load_id, "waiting")
+    released = warehouse.read_table("released", load_id, _FILE_NAME)
+    return rows.unionByName(others("waiting", EXPORT_ROWS_SCHEMA).join(released, "source_file", "left_semi"))
+
+
+def start_stream_ingest(spark: SparkSession, landing_dir: str, manifest_dir: str, registry: DataFrame,
                         warehouse: Warehouse, checkpoint_dir: str, *, prefix: str = "stream-",
                         max_files_per_trigger: int = 16, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Start loading the export rows landing under ``landing_dir``.
+    """Start loading the export rows landing under ``landing_dir``, described by the files under ``manifest_dir``.
 
     ``available_now`` processes what has landed and stops (restart later to
     continue); otherwise the query keeps running with ``processing_time``.
@@ -58,13 +84,18 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, files: DataFrame,
     rows = (spark.readStream.schema(EXPORT_ROWS_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir)
-            .select(*[f.name for f in EXPORT_ROWS_SCHEMA.fields]))
+            .select(*[f.name for f in EXPORT_ROWS_SCHEMA.fields], F.lit(True).alias("is_row")))
+    listed = spark.readStream.schema(_FILE_NAME).parquet(manifest_dir).withColumn("is_row", F.lit(False))
 
     def load_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        run_load(batch.sparkSession, warehouse, batch, files, registry, load_id=f"{prefix}{batch_id:012d}",
-                 steps=STREAM_STEPS, order_cols=ARRIVAL_ORDER)
-
-    writer = rows.writeStream.foreachBatch(load_micro_batch).option("checkpointLocation", checkpoint_dir)
+        session, load_id = batch.sparkSession, f"{prefix}{batch_id:012d}"
+        files = session.read.schema(FILES_SCHEMA).parquet(manifest_dir)
+        warehouse.mark_done(load_id, STREAMED)
+        landed = with_waiting_rows(warehouse, batch.where("is_row").drop("is_row"), files, load_id)
+        run_load(session, warehouse, landed, files, registry, load_id=load_id, steps=STREAM_STEPS, order_cols=ARRIVAL_ORDER)
+
+    writer = (rows.unionByName(listed, allowMissingColumns=True).writeStream
+              .foreachBatch(load_micro_batch).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
