@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqflow.session import shared_dir
+from aqflow.functions.joins import dimension
+from aqflow.session import new_run_dir
 
 _V = "_qv"
 _N = "_qn"
@@ -53,7 +53,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     base = df.select(*g, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull())
     base = base.where(~F.isnan(F.col(_V)))
     vc = base.groupBy(*g, _V).agg(F.count(F.lit(1)).alias(_N))
-    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
+    # A table rather than a cache: the result is lazy, so nothing here could release the cache.
+    counts = new_run_dir(df.sparkSession, "value-counts")
+    vc.write.parquet(counts)
+    vc = df.sparkSession.read.schema(vc.schema).parquet(counts)
 
     sizes = vc.groupBy(*g).agg(F.sum(_N).alias("n"), F.count(F.lit(1)).alias("distinct"))
     targets = (sizes.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
@@ -78,7 +81,6 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
             F.percentile_approx(_V, [j / fanout for j in range(1, fanout)], 10 * fanout).alias("_bounds"))
         # The sketch merge order varies between runs, so fix the bounds once: every later
         # action must see the same buckets the offsets were computed from.
-        shared_dir(df.sparkSession)
         bounds = bounds.checkpoint(eager=True)
         cand = cand.join(bounds, scope, "inner")
         cand = cand.withColumn(bucket, F.size(F.filter("_bounds", lambda b: b < F.col(_V)))).drop("_bounds")
@@ -91,10 +93,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         hit = (wanted.alias("w").join(per_bucket.alias("b"), cond, "inner")
                .select(*[F.col("w." + c) for c in scope], "w.rank",
                        (F.col("w.offset") + F.col("b._bstart")).alias("offset"), F.col("b." + bucket)))
-        wanted = hit.persist(StorageLevel.MEMORY_AND_DISK)
+        wanted = hit.checkpoint(eager=True)
         scope = scope + [bucket]
         keep = wanted.select(*scope).distinct()
-        cand = cand.join(F.broadcast(keep), scope, "left_semi")
+        cand = cand.join(dimension(keep), scope, "left_semi")
 
     w = Window.partitionBy(*scope).orderBy(_V)
     ranked = cand.withColumn("_end", F.sum(_N).over(w)).withColumn("_start", F.col("_end") - F.col(_N))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aqflow.operators import analysis, cleaning, insights, quality, reports, search, stations, summary
 from aqflow.session import new_run_dir
-from aqflow.sources.tables import Tables
+from aqflow.sources.tables import Tables, spread
 from aqflow.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ def station_from_file_name(spark: SparkSession, base: str) -> DataFrame:
 def cleaned_readings(spark: SparkSession, base: str) -> DataFrame:
     """Typed, clamped readings of all accepted export rows, tagged with site and station."""
     t = _t(spark, base)
-    return cleaning.cleaned_readings(t.export_rows, t.export_files, t.site_registry)
+    return cleaning.cleaned_readings(spread(t.export_rows), t.export_files, t.site_registry)
 
 
 def _stored(df: DataFrame, label: str, target: str | None) -> DataFrame:
@@ -317,7 +317,7 @@ def _load(spark: SparkSession, base: str, target: str | None, **kw):
     from aqflow.plans.load import run_load
     wh = open_warehouse(spark, base, target)
     t = _t(spark, base)
-    return run_load(spark, wh, t.export_rows, t.export_files, t.site_registry, **kw)
+    return run_load(spark, wh, spread(t.export_rows), t.export_files, t.site_registry, **kw)
 
 
 def register_stations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

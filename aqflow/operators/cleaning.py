@@ -55,7 +55,7 @@ def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
     as is a measure whose exact header the file lacks.  Repeated rows stay.
     """
     info = file_table(files, registry, locale).where(F.col("accepted"))
-    joined = spread(rows).join(dimension(info), "source_file", "inner")
+    joined = rows.join(dimension(info), "source_file", "inner")
     parsed = joined.select(
         "source_file", "row_no", "site_token", "station_name", parse_reading_time(F.col("ts_text")).alias("ts"),
         *[F.when(F.col(f"_has_{m}"), parse_number(F.col(f"{m}_text"))).alias(m) for m in config.MEASURES])
@@ -66,16 +66,6 @@ def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
             .select("source_file", "row_no", "site_token", "station_name", "ts", *clamped))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than that.
-
-    Large inputs already have far more splits than cores and are left as they
-    are; only an input of a few big row groups pays for the extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _row_flags(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Export rows with their file's acceptance and whether the time text parses."""
     acc = files.select("source_file", headers_accepted(F.col("headers")).alias("accepted"))
@@ -119,22 +109,24 @@ def ingest_audit(rows: DataFrame, files: DataFrame) -> DataFrame:
 def duplicate_reading_conflicts(cleaned: DataFrame) -> DataFrame:
     """Readings delivered more than once for a (station_name, ts), and whether the copies disagree.
 
-    Agreement is tested by comparing the smallest and largest struct of the 18
+    Repeated keys are counted first, on the two key columns alone, so that only their
+    readings carry measures through an aggregation.  Agreement is tested by comparing the smallest and largest struct of the 18
     measures (NULL equals NULL), which aggregates map-side instead of collecting
     the copies.  ``winner_file`` is the file of the copy a load keeps.
     """
     values = F.struct(*[F.col(m) for m in config.MEASURES])
-    grouped = cleaned.groupBy("station_name", "ts").agg(
+    key = ["station_name", "ts"]
+    repeated = cleaned.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    grouped = cleaned.join(repeated, key, "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
         F.min(values).alias("_lo"),
         F.max(values).alias("_hi"),
         F.min(F.struct("source_file", "row_no")).alias("_win"),
     )
-    return (grouped.where(F.col("copies") > 1)
-            .select("station_name", "ts", "copies", "files",
-                    (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
-                    F.col("_win.source_file").alias("winner_file")))
+    return grouped.select("station_name", "ts", "copies", "files",
+                          (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
+                          F.col("_win.source_file").alias("winner_file"))
 
 
 def file_row_counts(rows: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 All fields derive from one aggregation of the readings to a (key, date, hour)
 grain holding PM2.5 sums and counts, overall and for calm and windy air.  The
-grain is a few thousand rows per station however many readings there are,
-and Spark reuses its exchange for every field computed from it, so the
-readings are scanned and shuffled once.  Means are sums over counts, which is
-what ``avg`` computes.
+grain is a few thousand rows per station however many readings there are.  It is
+summed by month, hour of day and day together, and one last aggregation per key
+reads every field off those sums, so the readings are scanned once and nothing is
+joined.  Means are sums over counts, which is what ``avg`` computes.
 
 Insight values round half to even to one decimal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,82 +34,41 @@ def _r1(c: Column) -> Column:
 
 def insight_grain(readings: DataFrame, keys: Sequence[str] = (),
                   calm_below: float = config.CALM_BELOW, windy_from: float = config.WINDY_FROM) -> DataFrame:
-    """Sums and counts of PM2.5 per (keys, date, hour), with calm and windy subsets and row counts."""
+    """Sums and counts of PM2.5 per (keys, date, hour), with calm and windy subsets."""
     pm, ws = F.col("pm25"), F.col("ws")
     calm = F.when(ws.isNotNull() & (ws < F.lit(calm_below)), pm)
     windy = F.when(ws.isNotNull() & (ws >= F.lit(windy_from)), pm)
     return (readings.groupBy(*keys, F.to_date("ts").alias("_date"), F.hour("ts").alias("_hour"))
             .agg(F.sum(pm).alias("_s"), F.count(pm).alias("_c"), F.max(pm).alias("_max"),
-                 F.count(F.lit(1)).alias("_rows"),
                  F.sum(calm).alias("_calm_s"), F.count(calm).alias("_calm_c"),
                  F.sum(windy).alias("_windy_s"), F.count(windy).alias("_windy_c")))
 
 
-def _mean(s: str, c: str) -> Column:
-    return F.try_divide(F.sum(s), F.sum(c).cast("double"))
-
-
-def _extremes(grain: DataFrame, keys: list[str], bucket: Column, label, names: Sequence[str]) -> DataFrame:
-    """Highest and lowest mean over buckets with PM2.5; the earlier bucket wins ties."""
-    per = (grain.groupBy(*keys, bucket.alias("_b"))
-           .agg(F.sum("_c").alias("_n"), _mean("_s", "_c").alias("_m"))
-           .where(F.col("_n") > 0))
-    worst = F.max_by(F.col("_b"), F.struct(F.col("_m"), -F.col("_b")))
-    best = F.min_by(F.col("_b"), F.struct(F.col("_m"), F.col("_b")))
-    res = per.groupBy(*keys).agg(worst.alias("_wb"), F.max("_m").alias("_wm"),
-                                 best.alias("_bb"), F.min("_m").alias("_bm"))
-    return res.select(*keys, label(F.col("_wb")).alias(names[0]), _r1(F.col("_wm")).alias(names[1]),
-                      label(F.col("_bb")).alias(names[2]), _r1(F.col("_bm")).alias(names[3]))
-
-
-def _flat(grain: DataFrame, keys: list[str], wanted: set[str]) -> DataFrame | None:
-    """Fields that need one aggregation over the grain: day type, wind and overall, in one pass."""
-    we = is_weekend(F.col("_date"))
-    cols: list[Column] = []
-    if wanted & set(DAYTYPE_FIELDS):
-        cols += [F.try_divide(F.sum(F.when(~we, F.col("_s"))), F.sum(F.when(~we, F.col("_c"))).cast("double"))
-                 .alias("_wd"),
-                 F.try_divide(F.sum(F.when(we, F.col("_s"))), F.sum(F.when(we, F.col("_c"))).cast("double"))
-                 .alias("_we")]
-    if wanted & set(WIND_FIELDS):
-        cols += [_mean("_calm_s", "_calm_c").alias("_calm"), _mean("_windy_s", "_windy_c").alias("_windy")]
-    if wanted & {"mean_pm25", "peak_pm25"}:
-        cols += [_mean("_s", "_c").alias("_mean"), F.max("_max").alias("_peak")]
-    if not cols:
-        return None
-    res = grain.groupBy(*keys).agg(*cols)
-    out: list[Column] = []
-    if wanted & set(DAYTYPE_FIELDS):
-        out += [_r1(F.col("_wd")).alias("weekday_pm25"), _r1(F.col("_we")).alias("weekend_pm25")]
-    if wanted & set(WIND_FIELDS):
-        out += [_r1(F.col("_calm")).alias("calm_pm25"), _r1(F.col("_windy")).alias("windy_pm25"),
-                _r1(F.col("_calm") - F.col("_windy")).alias("wind_lift")]
-    if wanted & {"mean_pm25", "peak_pm25"}:
-        out += [_r1(F.col("_mean")).alias("mean_pm25"), _r1(F.col("_peak")).alias("peak_pm25")]
-    return res.select(*keys, *out)
-
-
-def _exceedance(grain: DataFrame, keys: list[str], limit: float) -> DataFrame:
-    per_day = grain.groupBy(*keys, "_date").agg(_mean("_s", "_c").alias("_m"))
-    return per_day.groupBy(*keys).agg(
-        F.count_if(F.col("_m") > F.lit(limit)).cast("long").alias("naaqs_exceed_days"),
-        F.count(F.lit(1)).alias("_days")
-    ).select(*keys, "naaqs_exceed_days",
-             _r1(F.col("naaqs_exceed_days") * F.lit(100.0) / F.greatest(F.col("_days"), F.lit(1)))
-             .alias("naaqs_exceed_pct"))
-
-
-def _keyed(readings: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
-    if keys:
-        return readings, list(keys), False
-    return readings.withColumn("_all", F.lit(0)), ["_all"], True
-
-
-def _join_all(parts: list[DataFrame], keys: list[str], pooled: bool) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, keys, "full_outer")
-    return out.drop("_all") if pooled else out
+def _period_sums(grain: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The grain's sums per key and period: each calendar month, hour of day and day."""
+    periods = [("month", F.month("_date")), ("hour", F.col("_hour")), ("day", F.unix_date("_date"))]
+    each = F.inline(F.array(*[F.struct(F.lit(kind).alias("_kind"), at.alias("_at")) for kind, at in periods]))
+    totals = [F.sum(c).alias(c) for c in ("_s", "_c", "_calm_s", "_calm_c", "_windy_s", "_windy_c")]
+    return (grain.select("*", each).groupBy(*keys, "_kind", "_at").agg(*totals, F.max("_max").alias("_max"))
+            .withColumn("_mean", F.try_divide(F.col("_s"), F.col("_c").cast("double"))))
+
+
+def _extremes(kind: str, label: Callable[[Column], Column], names: Sequence[str]) -> list[Column]:
+    """Highest and lowest mean over periods with PM2.5; the earlier period wins ties."""
+    at, mean = F.col("_at"), F.when(F.col("_kind") == kind, F.col("_mean"))
+    worst = F.max_by(at, F.when(mean.isNotNull(), F.struct(mean, -at)))
+    best = F.min_by(at, F.when(mean.isNotNull(), F.struct(mean, at)))
+    found = F.max(mean).isNotNull()
+    return [F.when(found, label(worst)).alias(names[0]), _r1(F.max(mean)).alias(names[1]),
+            F.when(found, label(best)).alias(names[2]), _r1(F.min(mean)).alias(names[3])]
+
+
+def _day_mean(total: str, count: str, days: Column | None = None) -> Column:
+    """Mean over the readings of all days, or of those for which ``days`` holds."""
+    wanted = F.col("_kind") == "day"
+    if days is not None:
+        wanted = wanted & days
+    return F.try_divide(F.sum(F.when(wanted, F.col(total))), F.sum(F.when(wanted, F.col(count))).cast("double"))
 
 
 def month_extremes(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -136,31 +95,23 @@ def insights(readings: DataFrame, keys: Sequence[str] = (), fields: Sequence[str
              limit: float = config.PM25_LIMIT) -> DataFrame:
     """The insights record, one row per key (one row in all when ``keys`` is empty).
 
-    Pooled, a key with no readings still gives its row with NULL fields, and the
-    exceedance share of an empty table is 0 over a denominator of 1.
+    Without keys an empty table still gives one row: NULL fields, and an exceedance
+    share of 0 over a denominator of 1.
     """
-    data, k, pooled = _keyed(readings, keys)
-    grain = insight_grain(data, k)
-    wanted = set(fields)
-    parts = []
-    if wanted & set(MONTH_FIELDS):
-        parts.append(_extremes(grain, k, F.month("_date"), month_abbr, MONTH_FIELDS))
-    if wanted & set(HOUR_FIELDS):
-        parts.append(_extremes(grain, k, F.col("_hour"), hour_label, HOUR_FIELDS))
-    if wanted & set(EXCEED_FIELDS):
-        parts.append(_exceedance(grain, k, limit))
-    flat = _flat(grain, k, wanted)
-    if flat is not None:
-        parts.append(flat)
-    if not pooled:
-        return _join_all(parts, k, False).select(*k, *fields)
-    # One record even over an empty table: the parts are left-joined to a single literal row.
-    one = readings.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    out = one.join(_join_all(parts, k, False), "_all", "left")
-    if wanted & set(EXCEED_FIELDS):
-        out = out.withColumn("naaqs_exceed_days", F.coalesce(F.col("naaqs_exceed_days"), F.lit(0).cast("long")))
-        out = out.withColumn("naaqs_exceed_pct", F.coalesce(F.col("naaqs_exceed_pct"), F.lit(0.0)))
-    return out.select(*fields)
+    day = F.col("_kind") == "day"
+    weekend = is_weekend(F.date_from_unix_date("_at"))
+    exceeded = F.count_if(day & (F.col("_mean") > F.lit(limit))).cast("long")
+    calm, windy = _day_mean("_calm_s", "_calm_c"), _day_mean("_windy_s", "_windy_c")
+    found = _period_sums(insight_grain(readings, keys), keys).groupBy(*keys).agg(
+        *_extremes("month", month_abbr, MONTH_FIELDS),
+        *_extremes("hour", hour_label, HOUR_FIELDS),
+        _r1(_day_mean("_s", "_c", ~weekend)).alias("weekday_pm25"),
+        _r1(_day_mean("_s", "_c", weekend)).alias("weekend_pm25"),
+        exceeded.alias("naaqs_exceed_days"),
+        _r1(exceeded * F.lit(100.0) / F.greatest(F.count_if(day), F.lit(1))).alias("naaqs_exceed_pct"),
+        _r1(calm).alias("calm_pm25"), _r1(windy).alias("windy_pm25"), _r1(calm - windy).alias("wind_lift"),
+        _r1(_day_mean("_s", "_c")).alias("mean_pm25"), _r1(F.max("_max")).alias("peak_pm25"))
+    return found.select(*keys, *fields)
 
 
 def weekday_weekend_gap(readings: DataFrame) -> DataFrame:

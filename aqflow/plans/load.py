@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from aqflow import config
 from aqflow.functions.joins import dimension
 from aqflow.operators import cleaning, insights, stations, summary
+from aqflow.sources.tables import spread
 from aqflow.sources.warehouse import Warehouse
 
 STEPS: tuple[str, ...] = ("stations", "batch", "readings", "daily_summary", "insights", "audit", "quarantine")
@@ -201,7 +202,7 @@ def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse, registry
         warehouse.write_table(rows, "landed_rows", load_id)
         warehouse.write_table(files, "landed_files", load_id)
         warehouse.mark_done(load_id, "landed")
-    rows = warehouse.read_table("landed_rows", load_id, ROWS_SCHEMA).drop("load_id")
+    rows = spread(warehouse.read_table("landed_rows", load_id, ROWS_SCHEMA).drop("load_id"))
     files = warehouse.read_table("landed_files", load_id, FILES_SCHEMA).drop("load_id")
     return run_load(spark, warehouse, rows, files, registry, load_id=load_id, locale=locale)
 

@@ -26,6 +26,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Spread a table over all cores when its files give fewer splits than that.
+
+    Large tables have far more splits than cores and are left as they are; only one
+    of a few big row groups pays for the extra shuffle.  Meant for tables as read:
+    counting the splits of a computed frame could run its shuffles.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 class Tables:
     """The tables of one folder, read on first use."""
 

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from aqflow import jobs
-from aqflow.operators import cleaning
 from aqflow.plans.load import run_load
 from aqflow.sources.tables import Tables
 from helpers import tables_dir
@@ -32,8 +31,7 @@ def test_search_pushes_time_range_and_prunes_columns(spark):
 
 def test_cleaning_broadcasts_the_file_table_not_the_rows(spark):
     base = tables_dir("sf0.01")
-    t = Tables(spark, base)
-    df = cleaning.cleaned_readings(t.export_rows, t.export_files, t.site_registry)
+    df = jobs.cleaned_readings(spark, base)
     df.write.mode("overwrite").format("noop").save()
     plan = plan_text(df)
     assert "BroadcastHashJoin" in plan
@@ -57,3 +55,22 @@ def test_month_filter_prunes_warehouse_partitions(spark, scratch_dir):
     run_load(spark, wh, t.export_rows, t.export_files, t.site_registry, steps=("stations", "batch", "readings"))
     plan = plan_text(wh.readings(months=["2025-01"]))
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+@pytest.mark.parametrize("name", ["overview_kpis", "per_station_insights"])
+def test_insights_scan_the_readings_once(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, tables_dir("sf0.01")))
+    assert plan.count("ReadSchema:") == 1 and "Join" not in plan
+
+
+def test_repeated_keys_are_found_without_the_measures(spark):
+    plan = plan_text(jobs.duplicate_reading_conflicts(spark, tables_dir("sf0.01")))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:") and "ts_text" in line]
+    assert "LeftSemi" in plan and any("pm25_text" not in s for s in schemas)
+
+
+def test_percentiles_leave_nothing_cached(spark):
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    jobs.range_stats(spark, tables_dir("sf0.001")).collect()
+    assert cached() == before
