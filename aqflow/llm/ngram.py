@@ -1,14 +1,14 @@
-"""Language-model scores: an interpolated modified Kneser-Ney bigram model.
-
-Training runs in Spark.  Tasks count words and word pairs of their texts, send the
-counts as sorted hash blocks to shards, and the shards are written as sorted arrays
-to the cluster's shared folder.  Scoring tasks map those arrays into memory and look
+"""Language-model scores: an interpolated modified Kneser-Ney model over runs of words.
+
+Training runs in Spark, in two steps.  The first counts words and numbers them by their
+place among the sorted 64-bit hashes.  The second counts runs of ``order`` words, then goes
+down one order at a time: each distinct run adds one to the count of the run without its
+first word, and its own count to the figures of the context before its last word.  Tasks send
+these as compressed blocks of word numbers to shards, and each shard is written as sorted
+arrays to the cluster's shared folder.  Scoring tasks map those arrays into memory and look
 up all tokens of a slice at once.
 
-A pair is stored as one 64-bit number made from 32 bits of either word's hash by an
-invertible product, so that the same arrays give the statistics of contexts (which
-words follow) and of continuations (which words precede).  Two words that share 32
-bits share those statistics; exact word counts use all 64 bits.
+Runs and contexts are found by a 64-bit hash of all their words' numbers.
 """
 
 from __future__ import annotations
@@ -20,22 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from aqflow.llm.array_files import map_arrays, pack, unpack, write_arrays
-from aqflow.llm.text_arrays import text_slices, word_hashes, word_spans
+from aqflow.llm.text_arrays import mixed, text_slices, word_hashes, word_spans
 from aqflow.session import new_run_dir
 
+# Words of a run, the scored one included.
+ORDER = 3
 # Tokens counted into one shard, about; bounds what a task holds.
 SHARD_TOKENS = 4_000_000
 # Keys a task gathers before it merges equal ones.
 MERGE_AT = 6_000_000
+# Runs a task gathers before it sends them on.
+SEND_AT = 5_000_000
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0xD1342543DE82EF95)
-_SPREAD = 0xDA942042E4DD58B5
-_GATHER = np.uint64(pow(_SPREAD, -1, 1 << 64))
-_HALF = np.uint64(32)
+_STEP = np.uint64(0xDA942042E4DD58B5)
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each text, the token before each, and text offsets."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with an end token after each text, and text offsets."""
     starts, ends, at = word_spans(data, offsets)
     at = at + np.arange(len(at))
     out = np.empty(at[-1], np.uint64)
@@ -43,14 +45,25 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     last[at[1:] - 1] = True
     out[last] = _END
     out[~last] = word_hashes(data, starts, ends)
-    before = np.empty_like(out)
-    before[1:] = out[:-1]
-    before[at[:-1]] = _START
-    return out, before, at
+    return out, at
+
+
+def _runs(ids: np.ndarray, at: np.ndarray, order: int, start: int) -> np.ndarray:
+    """For each token a column of the ``order`` word numbers that end with it; ``start`` fills up before a text."""
+    place = np.arange(len(ids)) - np.repeat(at[:-1], np.diff(at))
+    out = np.full((order, len(ids)), start, ids.dtype)
+    for row, back in zip(out, range(order - 1, -1, -1)):
+        row[back:] = ids[:len(ids) - back]
+        row[place < back] = start
+    return out
 
 
-def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (before >> _HALF << _HALF | words >> _HALF) * np.uint64(_SPREAD)
+def _keys(runs: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each column."""
+    out = np.zeros(runs.shape[1], np.uint64)
+    for row in runs:
+        out = mixed(out * _STEP + row + np.uint64(1))
+    return out
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -61,6 +74,15 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return [keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)]
 
 
+def _summed_runs(runs: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct columns of ``runs`` by ascending key: keys, columns, and the sums of each row of ``sums``."""
+    keys = _keys(runs)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], runs[:, order[first]], np.stack([np.add.reduceat(s[order], first) for s in sums])
+
+
 class _Counter:
     """Counts of keys, merged whenever many have gathered."""
 
@@ -96,50 +118,107 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
-_BLOCKS = "kind int, shard int, keys binary, counts binary"
-_FILES = "kind int, shard int, path string, n long, total long, ones long, twos long, threes long, fours long"
+def _batch(rows: list[tuple], schema: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(schema.values())], list(schema))
 
 
-def _batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
+_WORDS = {"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
+_WORD_FILES = {"shard": pa.int32(), "path": pa.string(), "n": pa.int64(), "total": pa.int64()}
 
 
-def _counted(shards: int):
+def _counted_words(shards: int):
     def count(batches):
-        words, pairs = _Counter(), _Counter()
+        words = _Counter()
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                tokens, before, _ = _tokens(data, offsets)
-                words.add(tokens)
-                pairs.add(_pairs(before, tokens))
-        for kind, counter in enumerate((words, pairs)):
-            keys, counts = counter.total()
-            cuts = _cuts(keys, shards)
-            for s in np.flatnonzero(np.diff(cuts)):
-                part = slice(cuts[s], cuts[s + 1])
-                yield _batch([(kind, int(s), pack(keys[part], True), pack(counts[part]))],
-                             ["kind", "shard", "keys", "counts"], [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
+                words.add(_tokens(data, offsets)[0])
+        keys, counts = words.total()
+        cuts = _cuts(keys, shards)
+        for s in np.flatnonzero(np.diff(cuts)):
+            part = slice(cuts[s], cuts[s + 1])
+            yield _batch([(int(s), pack(keys[part], True), pack(counts[part]))], _WORDS)
     return count
 
 
-def _ranks(counts: np.ndarray) -> list[int]:
-    return [int((counts == i).sum()) for i in (1, 2, 3, 4)]
+def _merged_words(folder: str):
+    def merge(blocks: pa.Table) -> pa.Table:
+        rows = blocks.to_pylist()
+        keys, counts = _summed(np.concatenate([unpack(r["keys"], np.uint64, True) for r in rows]),
+                               np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
+        row = (rows[0]["shard"], write_arrays(folder, keys, counts), len(keys), int(counts.sum()))
+        return pa.Table.from_batches([_batch([row], _WORD_FILES)])
+    return merge
+
+
+# What a row of the run counts holds: a block of runs or contexts on its way, or a file of them.
+_RUNS, _CONTEXTS, _RUN_FILE, _CONTEXT_FILE = range(4)
+_ROWS = {"kind": pa.int32(), "size": pa.int32(), "shard": pa.int32(), "ids": pa.binary(), "sums": pa.binary(), "path": pa.string(),
+         "once": pa.bool_(), "n": pa.int64(), "total": pa.int64(), "ones": pa.int64(), "twos": pa.int64(), "threes": pa.int64(), "fours": pa.int64()}
+_ROWS_DDL = ("kind int, size int, shard int, ids binary, sums binary, path string, "
+             "once boolean, n long, total long, ones long, twos long, threes long, fours long")
+
+
+def _blocks(kind: int, size: int, runs: np.ndarray, sums: np.ndarray, shards: int):
+    """Rows that carry the sums of distinct runs (or contexts of runs) of ``size`` words to their shards."""
+    keys, runs, sums = _summed_runs(runs, sums)
+    cuts = _cuts(keys, shards)
+    for s in np.flatnonzero(np.diff(cuts)):
+        ids, values = runs[:, cuts[s]:cuts[s + 1]], sums[:, cuts[s]:cuts[s + 1]]
+        order = np.lexsort(ids[::-1])
+        ids = ids[:, order]
+        ids[0, 1:] = np.diff(ids[0])
+        yield (kind, size, int(s), pack(ids.ravel()), pack(values[:, order].ravel()), *[None] * 8)
+
+
+def _counted_runs(model: NgramModel):
+    def count(batches):
+        held, n = [], 0
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                tokens, at = _tokens(data, offsets)
+                words, where = np.unique(tokens, return_inverse=True)
+                held.append(_runs(model.numbers(words)[0][where], at, model.order, model.start))
+                n += len(tokens)
+                if n > SEND_AT:
+                    runs, held, n = np.concatenate(held, axis=1), [], 0
+                    for row in _blocks(_RUNS, model.order, runs, np.ones((1, runs.shape[1]), np.int64), model.shards):
+                        yield _batch([row], _ROWS)
+        if n:
+            runs = np.concatenate(held, axis=1)
+            for row in _blocks(_RUNS, model.order, runs, np.ones((1, n), np.int64), model.shards):
+                yield _batch([row], _ROWS)
+    return count
 
 
-def _file_row(kind: int, shard: int, path: str, counts: np.ndarray) -> pa.Table:
-    row = (kind, shard, path, len(counts), int(counts.sum()), *_ranks(counts))
-    return pa.Table.from_batches([_batch([row], ["kind", "shard", "path", "n", "total", "ones", "twos", "threes", "fours"],
-                                         [pa.int32(), pa.int32(), pa.string(), *[pa.int64()] * 6])])
+def _files(folder: str, kind: int, size: int, shard: int, keys: np.ndarray, sums: np.ndarray):
+    """Write keys and sums; of those that occur once, whose sums are known, only the keys."""
+    once = sums[0] == 1
+    for part in (once, ~once):
+        if part.any():
+            counts = sums[0][part]
+            arrays = [] if part is once else [x[part].astype(np.float32) for x in sums]
+            yield (kind, size, shard, None, None, write_arrays(folder, keys[part], *arrays), part is once,
+                   len(counts), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)))
 
 
-def _merged(folder: str):
+def _merged_runs(folder: str, shards: int, number: type):
+    """Write the runs or contexts of one shard, and send what runs add to their contexts and to the next lower order."""
     def merge(blocks: pa.Table) -> pa.Table:
-        rows = blocks.to_pylist()
-        keys, counts = _summed(np.concatenate([unpack(r["keys"], np.uint64, True) for r in rows]),
-                               np.concatenate([unpack(r["counts"], np.int64) for r in rows]))
-        kind = rows[0]["kind"]
-        path = write_arrays(folder, keys, counts if kind == 0 else counts.astype(np.float32))
-        return _file_row(kind, rows[0]["shard"], path, counts)
+        kind, size, shard = (blocks.column(k)[0].as_py() for k in ("kind", "size", "shard"))
+        if kind in (_RUN_FILE, _CONTEXT_FILE):
+            return blocks
+        width = size - (kind == _CONTEXTS)
+        ids = [unpack(x.as_py(), number).reshape(width, -1) for x in blocks.column("ids")]
+        ids = [np.concatenate([np.cumsum(x[:1], axis=1, dtype=number), x[1:]]) for x in ids]
+        sums = [unpack(s.as_py(), np.int64).reshape(-1, i.shape[1]) for s, i in zip(blocks.column("sums"), ids)]
+        keys, runs, sums = _summed_runs(np.concatenate(ids, axis=1), np.concatenate(sums, axis=1))
+        del ids
+        rows = list(_files(folder, _RUN_FILE if kind == _RUNS else _CONTEXT_FILE, size, shard, keys, sums))
+        if kind == _RUNS and size > 1:
+            c = sums[0]
+            rows += _blocks(_CONTEXTS, size, runs[:-1], np.stack([c, c == 1, c == 2, c > 2]).astype(np.int64), shards)
+            rows += _blocks(_RUNS, size - 1, runs[1:], np.ones((1, len(c)), np.int64), shards)
+        return pa.Table.from_batches([_batch(rows, _ROWS)])
     return merge
 
 
@@ -152,122 +231,118 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.array([0, *(min(max(x, 0.05), i + 0.95) for i, x in enumerate(d))])
 
 
-_SIDES = "shard int, words binary, total binary, one binary, two binary, more binary, preceding binary"
-
-
-def _by_word(files: dict[int, tuple[str, int]], shards: int):
-    """For each word of the pair shards: how often it is a context, its followers by count, and the words before it."""
-    def split(batches):
-        for batch in batches:
-            for shard in files.keys() & set(batch.column(0).to_pylist()):
-                path, n = files[shard]
-                keys, counts = map_arrays(path, n, np.uint64, np.float32)
-                pairs, c = keys * _GATHER, counts.astype(np.int64)
-                zero = np.zeros(n, np.int64)
-                one, two = (c == 1).astype(np.int64), (c == 2).astype(np.int64)
-                columns = [(c, zero), (one, zero), (two, zero), (1 - one - two, zero), (zero, zero + 1)]
-                words, *sums = _summed(np.concatenate([pairs >> _HALF, pairs & np.uint64(0xFFFFFFFF)]).astype(np.uint32),
-                                       *(np.concatenate(x) for x in columns))
-                cuts = _cuts(words, shards)
-                for s in np.flatnonzero(np.diff(cuts)):
-                    part = slice(cuts[s], cuts[s + 1])
-                    yield _batch([(int(s), pack(words[part], True), *(pack(x[part]) for x in sums))],
-                                 ["shard", "words", "total", "one", "two", "more", "preceding"], [pa.int32(), *[pa.binary()] * 6])
-    return split
-
-
-def _contexts(folder: str, discounts: np.ndarray):
-    """Write per word: occurrences as context, probability left to the lower order, words before it."""
-    def merge(blocks: pa.Table) -> pa.Table:
-        rows = blocks.to_pylist()
-        words, total, one, two, more, preceding = _summed(
-            np.concatenate([unpack(r["words"], np.uint32, True) for r in rows]),
-            *(np.concatenate([unpack(r[k], np.int64) for r in rows]) for k in ("total", "one", "two", "more", "preceding")))
-        left = (discounts[1] * one + discounts[2] * two + discounts[3] * more) / np.maximum(total, 1)
-        path = write_arrays(folder, words, total.astype(np.float32), left.astype(np.float32), preceding.astype(np.float32))
-        return _file_row(2, rows[0]["shard"], path, preceding)
-    return merge
-
-
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where the arrays of a trained model lie, and its totals.
 
-    ``words``, ``pairs`` and ``contexts`` map a shard to its file and length.
+    ``words`` maps a shard to its file, length and first word number.  ``runs`` and ``contexts`` map
+    the size of runs and a shard to files: path, length and whether all in it occur once.
     """
 
+    order: int
     shards: int
     tokens: int = 0
     vocabulary: int = 0
-    distinct_pairs: int = 0
-    words: dict[int, tuple[str, int]] = field(default_factory=dict)
-    pairs: dict[int, tuple[str, int]] = field(default_factory=dict)
-    contexts: dict[int, tuple[str, int]] = field(default_factory=dict)
-    pair_discounts: np.ndarray = field(default_factory=lambda: _discounts(0, 0, 0, 0))
-    word_discounts: np.ndarray = field(default_factory=lambda: _discounts(0, 0, 0, 0))
-    left_to_uniform: float = 1.0
-
-    def _look_up(self, files: dict, kinds: tuple, wanted: np.ndarray) -> list[np.ndarray]:
-        """The arrays' values for sorted ``wanted`` keys; 0 where a key is absent."""
-        out = [np.zeros(len(wanted), np.float64) for _ in kinds[1:]]
-        cuts = _cuts(wanted, self.shards)
+    words: dict[int, tuple[str, int, int]] = field(default_factory=dict)
+    runs: dict[tuple[int, int], list[tuple[str, int, bool]]] = field(default_factory=dict)
+    contexts: dict[tuple[int, int], list[tuple[str, int, bool]]] = field(default_factory=dict)
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)
+    # Of single words: the sum of their counts, and the probability left to unseen ones.
+    single_total: int = 1
+    single_left: float = 1.0
+
+    @property
+    def start(self) -> int:
+        """The number that stands before a text; the next one is that of all unseen words."""
+        return self.vocabulary
+
+    @property
+    def number(self) -> type:
+        """Type of word numbers."""
+        return np.uint32 if self.vocabulary + 2 < 1 << 32 else np.uint64
+
+    def numbers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and exact training counts of sorted word hashes."""
+        ids, counts = np.full(len(words), self.start + 1, self.number), np.zeros(len(words), np.int64)
+        cuts = _cuts(words, self.shards)
         for s in np.flatnonzero(np.diff(cuts)):
-            if s in files:
-                keys, *values = map_arrays(*files[s], *kinds)
+            if s in self.words:
+                path, n, first = self.words[s]
+                keys, c = map_arrays(path, n, np.uint64, np.int64)
                 part = slice(cuts[s], cuts[s + 1])
-                at, there = _find(keys, wanted[part])
-                for o, v in zip(out, values):
-                    o[part] = np.where(there, v[at], 0)
-        return out
-
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        """Exact training counts of sorted word hashes."""
-        return self._look_up(self.words, (np.uint64, np.int64), words)[0]
-
-    def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """P(word | word before) for arrays of word hashes."""
-        pairs, where = np.unique(_pairs(before, words), return_inverse=True)
-        both = pairs * _GATHER
-        sides, side_at = np.unique(np.concatenate([both >> _HALF, both & np.uint64(0xFFFFFFFF)]).astype(np.uint32), return_inverse=True)
-        total, left, preceding = self._look_up(self.contexts, (np.uint32, np.float32, np.float32, np.float32), sides)
-        context, word = side_at[:len(pairs)], side_at[len(pairs):]
-        n = preceding[word]
-        lower = (n - self.word_discounts[np.minimum(n, 3).astype(int)]) / max(self.distinct_pairs, 1) + self.left_to_uniform / (self.vocabulary + 1)
-        c = self._look_up(self.pairs, (np.uint64, np.float32), pairs)[0]
-        seen = total[context] > 0
-        upper = (c - self.pair_discounts[np.minimum(c, 3).astype(int)]) / np.maximum(total[context], 1)
-        return np.where(seen, upper + left[context] * lower, lower)[where]
-
-
-def train(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> BigramModel:
-    """Count words and pairs of ``text`` over all rows and write the model's arrays.
+                at, there = _find(keys, words[part])
+                ids[part], counts[part] = np.where(there, at + first, self.start + 1), np.where(there, c[at], 0)
+        ids[words == _START] = self.start
+        return ids, counts
+
+    def _look_up(self, files: dict, size: int, runs: np.ndarray, once: tuple[int, ...]) -> list[np.ndarray]:
+        """The sums of each column of ``runs``: ``once`` where it occurs once, 0 where it is absent."""
+        wanted, where = np.unique(_keys(runs), return_inverse=True)
+        out = np.zeros((len(once), len(wanted)))
+        cuts = _cuts(wanted, self.shards)
+        for s in np.flatnonzero(np.diff(cuts)):
+            for path, n, single in files.get((size, int(s)), ()):
+                keys, *sums = map_arrays(path, n, np.uint64, *[np.float32] * (0 if single else len(once)))
+                at, there = _find(keys, wanted[cuts[s]:cuts[s + 1]])
+                there = np.flatnonzero(there)
+                for i, o in enumerate(out):
+                    o[cuts[s] + there] = once[i] if single else sums[i][at[there]]
+        return list(out[:, where])
+
+    def run_probabilities(self, runs: np.ndarray) -> np.ndarray:
+        """P(last word | words before it) for columns of word numbers, interpolated through all lower orders."""
+        p = np.full(runs.shape[1], 1 / (self.vocabulary + 1))
+        for size in range(1, len(runs) + 1 if self.tokens else 1):
+            own, d = runs[-size:], self.discounts[size]
+            c, = self._look_up(self.runs, size, own, (1,))
+            kept = c - d[np.minimum(c, 3).astype(int)]
+            if size == 1:
+                p = kept / self.single_total + self.single_left * p
+            else:
+                total, one, two, more = self._look_up(self.contexts, size, own[:-1], (1, 1, 0, 0))
+                p = np.where(total > 0, (kept + (d[1] * one + d[2] * two + d[3] * more) * p) / np.maximum(total, 1), p)
+        return p
+
+    def probabilities(self, *words: np.ndarray) -> np.ndarray:
+        """P(last word | words before it) for up to ``order`` arrays of word hashes, in the order of the text."""
+        own, where = np.unique(np.stack(words), return_inverse=True)
+        return self.run_probabilities(self.numbers(own)[0][where.reshape(len(words), -1)])
+
+
+def train(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> NgramModel:
+    """Count runs of up to ``order`` words of ``text`` over all rows and write the model's arrays.
 
     Null and empty texts count as a text of one end token.  Without rows, the model gives every
-    token probability 1.  The driver holds only the list of files, one for each shard.
+    token probability 1.  The driver holds only the list of files, a few for each shard.
     """
+    if order < 1:
+        raise ValueError("order must be 1 or more")
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "bigrams")
+    folder = new_run_dir(spark, "ngrams")
     size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 6 + 1)).first()[0] or 0
-    shards = 1 << max(0, int(size // shard_tokens)).bit_length()
-    counted = docs.select("text").mapInArrow(_counted(shards), _BLOCKS)
-    files = counted.groupBy("kind", "shard").applyInArrow(_merged(folder), _FILES).collect()
-    model = BigramModel(shards)
-    words, pairs = ([r for r in files if r["kind"] == k] for k in (0, 1))
+    model = NgramModel(order, 1 << max(0, int(size // shard_tokens)).bit_length())
+    texts = docs.select("text")
+    words = (texts.mapInArrow(_counted_words(model.shards), "shard int, keys binary, counts binary")
+             .groupBy("shard").applyInArrow(_merged_words(folder), "shard int, path string, n long, total long").collect())
     if not words:
         return model
-    ranks = lambda rows: [sum(r[k] for r in rows) for k in ("ones", "twos", "threes", "fours")]
-    named = lambda rows: {r["shard"]: (r["path"], r["n"]) for r in rows}
-    model.tokens, model.vocabulary = sum(r["total"] for r in words), sum(r["n"] for r in words)
-    model.words, model.pairs, model.distinct_pairs = named(words), named(pairs), sum(r["n"] for r in pairs)
-    model.pair_discounts = _discounts(*ranks(pairs))
-    sides = spark.range(0, shards, 1, shards).mapInArrow(_by_word(model.pairs, shards), _SIDES)
-    contexts = sides.groupBy("shard").applyInArrow(_contexts(folder, model.pair_discounts), _FILES).collect()
-    model.contexts = named(contexts)
-    ones, twos, threes, fours = ranks(contexts)
-    model.word_discounts = d = _discounts(ones, twos, threes, fours)
-    # Words that never follow another (only the start mark) have no discount to give.
-    follow = sum(r["n"] for r in contexts) - 1
-    model.left_to_uniform = float(d[1] * ones + d[2] * twos + d[3] * max(follow - ones - twos, 0)) / model.distinct_pairs
+    for r in sorted(words, key=lambda r: r["shard"]):
+        model.words[r["shard"]] = r["path"], r["n"], model.vocabulary
+        model.tokens, model.vocabulary = model.tokens + r["total"], model.vocabulary + r["n"]
+    rows = texts.mapInArrow(_counted_runs(model), _ROWS_DDL)
+    for _ in range(order):
+        rows = rows.groupBy("kind", "size", "shard").applyInArrow(_merged_runs(folder, model.shards, model.number), _ROWS_DDL)
+    files = rows.collect()
+    for r in files:
+        place = model.runs if r["kind"] == _RUN_FILE else model.contexts
+        place.setdefault((r["size"], r["shard"]), []).append((r["path"], r["n"], r["once"]))
+    for k in range(1, order + 1):
+        own = [r for r in files if r["kind"] == _RUN_FILE and r["size"] == k]
+        n, total, *ranks = (sum(r[x] for r in own) for x in ("n", "total", "ones", "twos", "threes", "fours"))
+        model.discounts[k] = d = _discounts(*ranks)
+        if k == 1:
+            model.single_total = total
+            model.single_left = float(d[1] * ranks[0] + d[2] * ranks[1] + d[3] * (n - ranks[0] - ranks[1])) / total
     return model
 
 
@@ -283,12 +358,12 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
-                tokens, before, at = _tokens(data, offsets)
+                tokens, at = _tokens(data, offsets)
                 words, where = np.unique(tokens, return_inverse=True)
-                counts = model.word_counts(words)
+                ids, counts = model.numbers(words)
                 base = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))[where]
                 known = np.concatenate([[0], np.cumsum(counts[where] > 0)])
-                p = np.log10(model.probabilities(before, tokens))
+                p = np.log10(model.run_probabilities(_runs(ids[where], at, model.order, model.start)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), pa.array(np.diff(at)), pa.array(known[at[1:]] - known[at[:-1]]),
                      pa.array(np.add.reduceat(base, at[:-1])), pa.array(np.add.reduceat(p, at[:-1]))],
@@ -296,12 +371,12 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SCORES)
 
 
-def held_out_scores(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
+def held_out_scores(docs: DataFrame, folds: int = 7, fold: int = 2, order: int = ORDER) -> DataFrame:
     """Scores of all documents by a model trained on those outside one fold of ``doc_id``.
 
     The fold of a document is crc32 of its id as text, modulo ``folds``.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
-    model = train(docs.where(~held_out))
+    model = train(docs.where(~held_out), order)
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                      F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

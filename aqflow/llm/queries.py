@@ -26,7 +26,7 @@ def _tokenizer(name: str) -> str:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log probability of every document by a bigram model trained outside one fold, beside a single-word baseline."""
+    """Log probability of every document by a model of three-word runs trained outside one fold, beside a single-word baseline."""
     return ngram.held_out_scores(_table(spark, sf_dir, "documents"))
 
 
