@@ -144,12 +144,13 @@ def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), pa.array(ids[offsets[0]:offsets[-1]], pa.int32()))
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, *keep: str) -> DataFrame:
     """``(doc_id, ids)``: token ids of every whole text by the tiktoken file ``vocabulary``, without special tokens.
 
-    Null and empty texts have no ids.  The file must lie at the same path on all workers.
+    Columns named in ``keep`` follow, and rows stay in order.  Null and empty texts have no ids.  The file
+    must lie at the same path on all workers.
     """
-    return _run(docs, vocabulary, False).select("doc_id", "ids")
+    return _run(docs, vocabulary, False, *keep).select("doc_id", "ids", *keep)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -157,7 +158,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     return _run(docs, vocabulary, True)
 
 
-def _run(docs: DataFrame, vocabulary: str, back: bool) -> DataFrame:
+def _run(docs: DataFrame, vocabulary: str, back: bool, *keep: str) -> DataFrame:
     def run(batches):
         bpe = _tokenizer(vocabulary)
         for batch in batches:
@@ -166,8 +167,11 @@ def _run(docs: DataFrame, vocabulary: str, back: bool) -> DataFrame:
             for a, b in _runs(sizes, 2 * TOKENS):
                 ids, offsets = bpe.encode([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
                 decoded = bpe.decode(ids, offsets) if back else [None] * (b - a)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _id_lists(ids, offsets), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+                kept = [c.slice(a, b - a) for c in batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _id_lists(ids, offsets), pa.array(decoded, pa.binary()), *kept],
+                                                 ["doc_id", "ids", "decoded", *keep])
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    return rows.mapInArrow(run, ", ".join(["doc_id long, ids array<int>, decoded binary", *(f"`{k}` {kind}" for k, kind in rows.dtypes[2:])]))
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

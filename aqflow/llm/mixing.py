@@ -84,8 +84,13 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
         "doc_id", F.when(F.col("name") != "", F.substring("name", 2, 1 << 30)).alias("source"), "weight", "block", "slot", F.col("row").alias("position"))
 
 
+def with_position(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
+    """All rows and columns of ``docs`` with their place in the mix as ``mix_position``, sorted by it."""
+    order = mixed_order(docs, weights).groupBy("doc_id").agg(F.min("position").alias("mix_position"))
+    return (docs.join(order.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id")).drop("__id")
+            .repartitionByRange("mix_position").sortWithinPartitions("mix_position"))
+
+
 def mix(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
     """All rows and columns of ``docs``, sorted into the mixed order."""
-    order = mixed_order(docs, weights).groupBy("doc_id").agg(F.min("position").alias("__position"))
-    return (docs.join(order.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id")).drop("__id")
-            .repartitionByRange("__position").sortWithinPartitions("__position").drop("__position"))
+    return with_position(docs, weights).drop("mix_position")
