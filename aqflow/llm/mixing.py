@@ -85,9 +85,12 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
 
 def with_position(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """All rows and columns of ``docs`` with their place in the mix as ``mix_position``, sorted by it."""
+    """All rows and columns of ``docs`` with their place in the mix as ``mix_position``, sorted by it.
+
+    Rows with one ``doc_id``, or with none, share the first place of theirs.
+    """
     order = mixed_order(docs, weights).groupBy("doc_id").agg(F.min("position").alias("mix_position"))
-    return (docs.join(order.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id")).drop("__id")
+    return (docs.join(order.withColumnRenamed("doc_id", "__id"), F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
             .repartitionByRange("mix_position").sortWithinPartitions("mix_position"))
 
 

@@ -7,7 +7,7 @@ almost nothing.  An index of the blocks and one of the documents end the file:
 
     blocks: planes of block 0, planes of block 1, ...
     index:  zstandard of 64-bit integers: for each block its start, ids and plane sizes;
-            for each document its doc_id and number of ids
+            for each document its doc_id and number of ids; without a doc_id, 0 and the number's complement
     tail:   start of the index, blocks, documents (64-bit), then the eight bytes of MAGIC
 """
 
@@ -43,7 +43,7 @@ class TokenFileWriter:
         self.documents: list[np.ndarray] = []
 
     def add(self, doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
-        """Append documents with ``sizes`` ids each."""
+        """Append documents with ``sizes`` ids each; a size's complement marks a document without a doc_id."""
         self.documents.append(np.stack([doc_ids, sizes], axis=1))
         self.held.append(ids.astype("<u4"))
         self.n_held += len(ids)
@@ -86,7 +86,9 @@ class TokenFile:
         stream.seek(start)
         index = np.frombuffer(zstandard.ZstdDecompressor().decompress(stream.read(end - 32 - start)), "<i8")
         self.blocks = index[:6 * blocks].reshape(-1, 6)
-        self.doc_ids, self.sizes = index[6 * blocks:].reshape(documents, 2).T
+        self.doc_ids, sizes = index[6 * blocks:].reshape(documents, 2).T
+        self.unnamed = sizes < 0
+        self.sizes = np.where(self.unnamed, ~sizes, sizes)
 
     def block(self, i: int) -> np.ndarray:
         """The ids of one block."""
@@ -123,7 +125,7 @@ def _encoder(path: str) -> SegmentCache:
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None, end: int = END) -> list[tuple[str, int, int]]:
-    """Encode every text and write the ids in ascending ``doc_id`` order; return the files in that order.
+    """Encode every text and write the ids in ascending ``doc_id`` order, null first; return the files in that order.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file on all workers.  Each document ends with
     the id ``end``; a null or empty text is that id alone.  Files go to ``folder``, by default a new one in
@@ -138,18 +140,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids, offsets = _encoder(tokenizer).texts([t or "" for t in part.column(1).to_pylist()])
-                doc_ids = part.column(0).to_numpy()
+                doc_ids, sizes = part.column(0), np.diff(offsets) + 1
                 if writer is None:
-                    writer, first = TokenFileWriter(open_output(path)), int(doc_ids[0])
-                writer.add(doc_ids, np.diff(offsets) + 1, np.insert(ids.astype(np.int64), offsets[1:], end))
+                    writer, first = TokenFileWriter(open_output(path)), doc_ids[0].as_py()
+                sizes = np.where(doc_ids.is_null().to_numpy(zero_copy_only=False), ~sizes, sizes)
+                writer.add(doc_ids.fill_null(0).to_numpy(), sizes, np.insert(ids.astype(np.int64), offsets[1:], end))
                 n, total = n + part.num_rows, total + len(ids) + part.num_rows
         if writer:
             writer.close()
-            yield pa.RecordBatch.from_pydict({"part": pa.array([first]), "path": [path], "documents": [n], "ids": [total]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([first], pa.int64()), "path": [path], "documents": [n], "ids": [total]})
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(write, "part long, path string, documents long, ids long").collect()
-    return [(r["path"], r["documents"], r["ids"]) for r in sorted(files, key=lambda r: r["part"])]
+    return [(r["path"], r["documents"], r["ids"]) for r in sorted(files, key=lambda r: (r["part"] is not None, r["part"]))]
 
 
 def read_token_files(spark, files: list[tuple[str, int, int]]) -> DataFrame:
@@ -172,5 +175,5 @@ def read_token_files(spark, files: list[tuple[str, int, int]]) -> DataFrame:
                     for document, ids in file.pieces():
                         sums[document] = zlib.crc32(ids.tobytes(), int(sums[document]))
                     before = np.cumsum(file.sizes) - file.sizes + starts[i]
-                    yield pa.RecordBatch.from_pydict({"doc_id": file.doc_ids, "start": before, "n_tokens": file.sizes, "ids_crc32": sums})
+                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array(file.doc_ids, mask=file.unnamed), "start": before, "n_tokens": file.sizes, "ids_crc32": sums})
     return spark.range(0, len(files), 1, len(files)).mapInArrow(read, schema)
