@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aqflow.llm import ball_tree, bpe, chunks, mixing, near_duplicates, ngram, quality, shards, token_files, vector_pairs
+from aqflow.llm import ball_tree, bpe, chunks, collocations, mixing, near_duplicates, ngram, quality, shards, token_files, toxicity, vector_pairs
 from aqflow.llm.workers import ship_package
 from aqflow.sources.tables import read_table
 
@@ -75,3 +75,13 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document, with shards of equal bytes."""
     return shards.balanced_shards(_table(spark, sf_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document by a classifier trained on labels outside one fold."""
+    return toxicity.toxicity_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language that occur together most beyond chance."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))

@@ -37,6 +37,6 @@ def with_running_totals(rows: DataFrame, order: list[str], size: str) -> DataFra
     earlier = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     # One row for each partition.
     parts = numbered.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("total")).select(
-        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total"))
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_earlier"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("size_earlier"))
     return numbered.join(F.broadcast(parts), "part").select(
-        *names, (F.col("row_in_part") + F.col("n")).alias("row"), (F.col("before_in_part") + F.col("total")).alias("before"))
+        *names, (F.col("row_in_part") + F.col("rows_earlier")).alias("row"), (F.col("before_in_part") + F.col("size_earlier")).alias("before"))
