@@ -97,7 +97,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile: int
 
     Vectors link when their labels are equal and their cosine is at least ``threshold``.  Vectors
     that are null, zero or hold null or non-finite components, and those without a label, link with
-    nothing; so do vectors of different lengths.  Equal vectors are compared once and counted as often
+    nothing; so do vectors of different lengths.  Without any usable vector, no row has links.  Equal vectors are compared once and counted as often
     as they occur.  A tile returns link counts and one root for each vector, never its pairs.
     """
     shared_dir(vectors.sparkSession)
@@ -107,6 +107,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile: int
                 .withColumn("length", F.size("vector")).checkpoint())
     sample = distinct.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("vector").toPandas()["vector"]
     longest = max((len(v) for v in sample), default=0)
+    if not longest:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     axes = principal_axes(np.array([v for v in sample if len(v) == longest]).reshape(-1, longest))
     sizes = distinct.groupBy("label", "length").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("blocks"))
     tiles = (distinct.join(dimension(sizes), ["label", "length"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))

@@ -44,3 +44,10 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     for q, best in found.items():
         want = sorted((-int(v @ good[q]), i) for i, v in good.items() if i != q)[:5]
         assert best == [(-s, i) for s, i in want]
+
+
+def test_tables_without_usable_vectors_have_no_links(spark):
+    rows = [(1, None, "a"), (2, [0.0, 0.0], "a"), (3, [float("nan"), 1.0], "a"), (4, [1.0, 2.0], None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    assert sorted(map(tuple, vector_pairs.similar_vectors(table).collect())) == [(i, 0, i, True) for i in (1, 2, 3, 4)]
+    assert vector_pairs.similar_vectors(table.where("false")).count() == 0
