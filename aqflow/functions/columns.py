@@ -92,6 +92,13 @@ def parse_reading_time(c: Column | str, pattern: str = config.TS_PATTERN) -> Col
     return F.when(v.rlike(pattern), v.try_cast("timestamp_ntz"))
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds of a wall-clock time since 1970, the same in any session time zone."""
+    t = _col(ts)
+    seconds = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def month_key(ts: Column | str) -> Column:
     """Calendar month as ``yyyy-MM`` text."""
     t = _col(ts)

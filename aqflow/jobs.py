@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqflow.operators import analysis, cleaning, insights, quality, reports, search, stations, summary
+from aqflow.operators import analysis, cleaning, correlations, episodes, insights, quality, reports, search, stations, summary
 from aqflow.session import new_run_dir
 from aqflow.sources.tables import Tables, spread
 from aqflow.sources.warehouse import Warehouse
@@ -222,6 +222,16 @@ def approx_station_month_p95(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_station_month_p95(t.stored_readings, t.stored_stations)
 
 
+def exceedance_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken periods in which a station's 24-hour PM2.5 mean stays above the limit."""
+    return episodes.exceedance_episodes(_t(spark, base).stored_readings)
+
+
+def measure_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of every pair of measures at each station."""
+    return correlations.measure_correlations(_t(spark, base).stored_readings)
+
+
 # ---- quality -----------------------------------------------------------------------------
 
 def availability_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -331,6 +341,37 @@ def ingest_exports(spark: SparkSession, base: str, target: str | None = None) ->
     return _load(spark, base, target).appended_readings()
 
 
+def run_load_command(spark: SparkSession, base: str, file: str | None = None, target: str | None = None) -> DataFrame:
+    """One load run over all landed files, or only ``file``; returns what each file added."""
+    t = _t(spark, base)
+    rows, files = t.export_rows, t.export_files
+    if file is not None:
+        rows, files = (df.where(F.col("source_file") == file) for df in (rows, files))
+        if files.isEmpty():
+            raise FileNotFoundError(f"no landed file {file!r} in {base}")
+    from aqflow.plans.load import run_load
+    return run_load(spark, open_warehouse(spark, base, target), rows if file else spread(rows), files, t.site_registry).files(files, t.site_registry)
+
+
+def station_report_after_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load all landed files, then report on every station from the tables the load wrote."""
+    wh = _load(spark, base, target).warehouse
+    return reports.station_report(wh.stored_readings, wh.stored_daily, wh.stored_stations)
+
+
+def apply_revised_exports(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Replace stored readings by newer deliveries; returns the summaries of all days with a delivery."""
+    from aqflow.plans.revise import apply_revisions
+    t = _t(spark, base)
+    return apply_revisions(spark, open_warehouse(spark, base, target), spread(t.export_rows), t.export_files, t.site_registry)
+
+
+def merge_split_stations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load all landed files, then merge the stations of each site; returns where each station went."""
+    from aqflow.plans.merge import merge_split_stations as merge
+    return merge(_load(spark, base, target, steps=("stations", "batch", "readings", "daily_summary")).warehouse)
+
+
 def append_daily_summaries(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """A load run up to its daily summaries; returns the station-day summaries it appended."""
     return _load(spark, base, target, steps=("stations", "batch", "daily_summary")).appended_daily()

@@ -35,9 +35,10 @@ def headers_accepted(headers: Column,
 
 
 def file_table(files: DataFrame, registry: DataFrame,
-               locale: config.Locale = config.Locale()) -> DataFrame:
+               locale: config.Locale = config.Locale(), ignore_copy_mark: bool = False) -> DataFrame:
     """Per landed file: station naming, acceptance and which measure headers are present."""
-    names = station_from_file_name(files.select("source_file", "headers"), registry, locale, keep=("headers",))
+    names = station_from_file_name(files.select("source_file", "headers"), registry, locale, keep=("headers",),
+                                   ignore_copy_mark=ignore_copy_mark)
     present = [F.array_contains(F.col("headers"), F.lit(config.HEADER_OF[m])).alias(f"_has_{m}")
                for m in config.MEASURES]
     return names.select("source_file", "site_token", "station_name", "city", "state", "registered",
@@ -46,7 +47,8 @@ def file_table(files: DataFrame, registry: DataFrame,
 
 def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
                      locale: config.Locale = config.Locale(),
-                     clamp_ranges: dict[str, tuple[float, float]] = config.CLAMP_RANGES) -> DataFrame:
+                     clamp_ranges: dict[str, tuple[float, float]] = config.CLAMP_RANGES,
+                     ignore_copy_mark: bool = False) -> DataFrame:
     """Typed, clamped readings of accepted files, tagged with site and station name.
 
     Rows of files without the required headers, and rows whose time text is not
@@ -54,7 +56,7 @@ def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
     measure is its text parsed as a plain decimal number; anything else is NULL,
     as is a measure whose exact header the file lacks.  Repeated rows stay.
     """
-    info = file_table(files, registry, locale).where(F.col("accepted"))
+    info = file_table(files, registry, locale, ignore_copy_mark).where(F.col("accepted"))
     joined = rows.join(dimension(info), "source_file", "inner")
     parsed = joined.select(
         "source_file", "row_no", "site_token", "station_name", parse_reading_time(F.col("ts_text")).alias("ts"),

@@ -179,3 +179,18 @@ def station_exceedance_matrix(readings: DataFrame, stations: DataFrame,
     return (with_station_names(long, stations)
             .select("station", "pollutant", "limit", "readings", "over_limit",
                     round_half_even(safe_pct(F.col("over_limit"), F.col("readings")), 1).alias("exceed_pct")))
+
+
+def station_report(readings: DataFrame, daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every station with the extent of its readings, its mean PM2.5 and band, and its days above the limit.
+
+    Stations without readings stay, with counts of 0; readings and summaries of unknown ids are left out.
+    """
+    read = readings.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.to_date(F.min("ts")).alias("first_date"), F.to_date(F.max("ts")).alias("last_date"),
+        F.avg("pm25").alias("avg_pm25"))
+    days = daily.groupBy("station_id").agg(F.count("avg_pm25").alias("summary_days"), F.count_if(F.col("avg_pm25") > config.PM25_LIMIT).alias("exceed_days"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return (stations.select("station_id", "station_name", "city").join(read, "station_id", "left").join(days, "station_id", "left")
+            .select("station_id", "station_name", "city", count("readings"), "first_date", "last_date", "avg_pm25",
+                    aqi_band("avg_pm25").alias("cat"), count("summary_days"), count("exceed_days")))

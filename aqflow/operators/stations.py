@@ -15,6 +15,8 @@ from aqflow import config
 # First whole ``site_<digits>`` token, bounded by underscores or the ends of the stem.
 SITE_TOKEN_PATTERN = r"(?:^|_)(site_[0-9]+)(?=_|$)"
 UNKNOWN_SITE = "unknown"
+# What a file exported again has at the end of its stem.
+COPY_MARK = r" \([0-9]+\)$"
 
 
 def _squeeze(c: Column) -> Column:
@@ -28,20 +30,22 @@ def file_stem(source_file: Column) -> Column:
 
 
 def station_from_file_name(files: DataFrame, registry: DataFrame,
-                           locale: config.Locale = config.Locale(), keep: tuple[str, ...] = ()) -> DataFrame:
+                           locale: config.Locale = config.Locale(), keep: tuple[str, ...] = (),
+                           ignore_copy_mark: bool = False) -> DataFrame:
     """Site token, station name and location of each export file.
 
     ``files`` needs ``source_file``; ``registry`` has ``site_token, display_name,
     city, state``.  A registered token gives the registry's cleaned display name
     and location; otherwise the name is parsed from the stem and the station is
     placed at ``locale``.  Whole-token matching means ``site_134`` never matches
-    inside ``site_1345``.  Columns named in ``keep`` are passed through.
+    inside ``site_1345``.  Columns named in ``keep`` are passed through.  ``ignore_copy_mark``
+    leaves a final `` (<digits>)``, which marks a file exported again, out of parsed names.
     """
     stem = file_stem(F.col("source_file"))
     token = F.regexp_extract(stem, SITE_TOKEN_PATTERN, 1)
     named = files.select(
         "source_file", *keep,
-        stem.alias("_stem"),
+        (F.regexp_replace(stem, COPY_MARK, "") if ignore_copy_mark else stem).alias("_stem"),
         F.when(token != F.lit(""), token).otherwise(F.lit(UNKNOWN_SITE)).alias("site_token"),
     )
     reg = registry.select(
@@ -66,23 +70,23 @@ def station_from_file_name(files: DataFrame, registry: DataFrame,
     )
 
 
-def register_stations(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def register_stations(candidates: DataFrame, stored: DataFrame, order: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Get-or-create stations by name; returns only the stations to add.
 
     ``candidates`` has ``source_file, site_token, station_name, city, state``
     for each file of the batch.  A name already stored keeps its row untouched;
     each new name takes the next id after the largest stored id, in the order of
-    the smallest file name (binary order) it appears in, with that file's site
-    and location.  The result is one row per new station, so it is as small as
+    the first file it appears in by ``order`` (file names compare in binary), with that
+    file's site and location.  The result is one row per new station, so it is as small as
     the set of newly seen stations.
     """
     first_seen = (candidates.groupBy("station_name")
-                  .agg(F.min(F.struct("source_file", "site_token", "city", "state")).alias("_first")))
+                  .agg(F.min(F.struct(*order, "site_token", "city", "state")).alias("_first")))
     new = first_seen.join(stored.select("station_name"), "station_name", "left_anti")
     base_id = stored.agg(F.coalesce(F.max("station_id"), F.lit(0)).cast("long")).scalar()
     # New names in one batch are bounded by its files; numbering them in one ordered window is cheap.
-    order = Window.orderBy(F.col("_first.source_file"), F.col("station_name"))
-    return (new.withColumn("_seq", F.row_number().over(order))
+    numbered = Window.orderBy(*[F.col(f"_first.{c}") for c in order], F.col("station_name"))
+    return (new.withColumn("_seq", F.row_number().over(numbered))
             .select((base_id + F.col("_seq")).cast("long").alias("station_id"),
                     "station_name",
                     F.col("_first.city").alias("city"),

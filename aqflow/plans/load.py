@@ -59,6 +59,20 @@ class LoadResult:
     def added_stations(self) -> DataFrame:
         return self.warehouse.load_rows("stations", self.load_id).drop("load_id")
 
+    def files(self, files: DataFrame, registry: DataFrame, locale: config.Locale = config.Locale()) -> DataFrame:
+        """Per file of the load: its station, the rows kept, and how many of them were inserted or skipped.
+
+        A reading counts for the file whose copy of it the load kept.  A file that was not accepted has no station.
+        """
+        named = station_candidates(files, registry, locale).select("source_file", "station_name")
+        inserted = (self.warehouse.batch(self.load_id).join(self.appended_readings(), ["station_id", "ts"], "left_semi")
+                    .groupBy("source_file").agg(F.count(F.lit(1)).alias("inserted")))
+        audit = self.warehouse.read_table("audit", self.load_id).select("source_file", "rows_kept")
+        done = F.coalesce("inserted", F.lit(0))
+        return (audit.join(named, "source_file", "left").join(self.warehouse.station_keys(), "station_name", "left")
+                .join(inserted, "source_file", "left")
+                .select("source_file", "station_id", "station_name", "rows_kept", done.alias("inserted"), (F.col("rows_kept") - done).alias("skipped")))
+
     def counts(self) -> DataFrame:
         """One row: readings and station-days inserted by this load and skipped as already stored."""
         batch = self.warehouse.batch(self.load_id)
@@ -85,17 +99,18 @@ def first_reading_per_key(readings: DataFrame, order_cols: tuple[str, ...] = ("s
     """
     row = F.struct(*[F.col(c) for c in order_cols], *[F.col(m) for m in config.MEASURES])
     first = readings.groupBy("station_id", "ts").agg(F.min(row).alias("_r"))
-    return first.select("station_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in config.MEASURES])
+    return first.select("station_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in config.MEASURES], F.col("_r.source_file").alias("source_file"))
 
 
-def station_candidates(files: DataFrame, registry: DataFrame, locale: config.Locale = config.Locale()) -> DataFrame:
+def station_candidates(files: DataFrame, registry: DataFrame, locale: config.Locale = config.Locale(),
+                       ignore_copy_mark: bool = False) -> DataFrame:
     """Station naming of every accepted file of the batch (header-only files included)."""
-    info = cleaning.file_table(files, registry, locale)
+    info = cleaning.file_table(files, registry, locale, ignore_copy_mark)
     return info.where(F.col("accepted")).select("source_file", "site_token", "station_name", "city", "state")
 
 
-def _months(batch: DataFrame) -> list[str]:
-    # Bounded by the calendar months the batch spans, not by its row count.
+def months_of(batch: DataFrame) -> list[str]:
+    """The values of ``month``: as many as the calendar has in the span of the rows, however many these are."""
     return sorted(r["month"] for r in batch.select("month").distinct().collect())
 
 
@@ -123,8 +138,11 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         return name in steps and name not in done
 
     if step("stations"):
+        candidates, first = station_candidates(files, registry, locale), ("source_file",)
+        if "arrived_at" in order_cols:
+            candidates, first = candidates.join(files.select("source_file", "arrived_at"), "source_file"), ("arrived_at", "source_file")
         # This load's own stations count as stored: if it stopped after writing them, they keep their ids.
-        wh.add_stations(stations.register_stations(station_candidates(files, registry, locale), wh.stations()), load_id)
+        wh.add_stations(stations.register_stations(candidates, wh.all_stations(), first), load_id)
         wh.mark_done(load_id, "stations")
         ran.append("stations")
 
@@ -132,14 +150,14 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         cleaned = cleaning.cleaned_readings(rows, files, registry, locale)
         if "arrived_at" in order_cols:
             cleaned = cleaned.join(files.select("source_file", "arrived_at"), "source_file", "inner")
-        ids = dimension(wh.stations().select("station_id", "station_name"))
+        ids = dimension(wh.station_keys())
         wh.write_batch(first_reading_per_key(cleaned.join(ids, "station_name", "inner"), order_cols), load_id)
         wh.mark_done(load_id, "batch")
         ran.append("batch")
 
     if any(step(s) for s in ("readings", "daily_summary", "insights")):
         batch = wh.batch(load_id)
-        months = _months(batch)
+        months = months_of(batch)
         if step("readings"):
             stored = wh.readings(exclude_load=load_id, months=months).select("station_id", "ts", "month")
             wh.write_readings(batch.join(stored, ["station_id", "ts", "month"], "left_anti"), load_id)

@@ -9,6 +9,11 @@ Layout under one root folder::
     audit/load_id=<id>/                    per-file ingest audit of each load
     quarantine/load_id=<id>/               rejected export rows of each load
     insights/                              the latest insights record (JSON, replaced by each load)
+    rewritten/<table>/load_id=<id>/month=<yyyy-MM>/  whole months that a correction put in place of stored ones
+    replaced/<table>/<id>                  what each correction replaced (JSON)
+    changes/, moves/load_id=<id>/month=<yyyy-MM>/    readings that a correction changed, or that changed station
+    merges/load_id=<id>/                   where each station went when split ones were merged
+    station_aliases/load_id=<id>/          merged stations and the station that took over
     waiting/load_id=<id>/                  streamed rows whose file is not in the manifest yet
     released/load_id=<id>/                 files whose waiting rows a micro-batch took over
     load_log/load_id=<id>/<step>           marker file of each step a load has committed
@@ -22,6 +27,8 @@ all loads; queries over months prune on the ``month`` partition column.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +70,12 @@ INSIGHTS_SCHEMA = T.StructType([
     T.StructField("wind_lift", T.DoubleType()),
 ])
 
+BATCH_SCHEMA = T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "inserted_at"] + [T.StructField("source_file", T.StringType())])
+CHANGES_SCHEMA = T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "inserted_at"] + [T.StructField("added", T.BooleanType())])
+MOVES_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("kept_id", T.LongType()), T.StructField("ids", T.ArrayType(T.LongType()))])
+ALIASES_SCHEMA = T.StructType([
+    T.StructField("station_id", T.LongType()), T.StructField("station_name", T.StringType()), T.StructField("kept_id", T.LongType())])
+
 SEED_LOAD = "seed"
 # Start of the name of the marker file that lists a load's steps.
 PLANNED = "steps="
@@ -101,12 +114,34 @@ class Warehouse:
 
     # ---- existence and raw reads -------------------------------------------------------
 
+    def _hadoop(self, name: str):
+        """A path under the root, and its file system."""
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _exists(self, table: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        p, fs = self._hadoop(table)
         return fs.exists(p)
 
+    def _read_text(self, path) -> str:
+        """The first line of a small text file."""
+        jvm = self.spark._jvm
+        stream = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).open(path)
+        try:
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    def _write_text(self, name: str, line: str) -> None:
+        """Write a one-line file that appears whole or not at all."""
+        target, fs = self._hadoop(name)
+        draft, _ = self._hadoop(f"drafts/{uuid.uuid4().hex}")
+        out = fs.create(draft, True)
+        out.write(bytearray(line, "utf-8"))
+        out.close()
+        fs.mkdirs(target.getParent())
+        fs.rename(draft, target)
+
     def _read(self, table: str, schema: T.StructType, monthly: bool) -> DataFrame:
         full = _with_partition_cols(schema, monthly)
         if not self._exists(table):
@@ -145,6 +180,59 @@ class Warehouse:
             bounds = (F.col(time_col) >= start) & (F.col(time_col) < stop)
         return df.where(bounds).where(F.col("month").isin(months))
 
+    # ---- months replaced by corrections --------------------------------------------------
+
+    def _replacements(self, table: str) -> list[dict]:
+        """The committed corrections of ``table``: their load ids and the partitions they replaced."""
+        folder, fs = self._hadoop(f"replaced/{table}")
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        return [json.loads(self._read_text(st.getPath())) for st in found if not st.getPath().getName().startswith("_")]
+
+    @staticmethod
+    def _without_replaced(df: DataFrame, part: str, corrections: list[dict]) -> DataFrame:
+        gone: dict[str, set[str]] = {}
+        for c in corrections:
+            for load, months in c["replaced"].get(part, {}).items():
+                gone.setdefault(load, set()).update(months)
+        for load, months in sorted(gone.items()):
+            df = df.where((F.col("load_id") != load) | ~F.col("month").isin(sorted(months)))
+        return df
+
+    def replace_months(self, table: str, df: DataFrame, load_id: str, months: list[str]) -> None:
+        """Put ``df``, all rows of ``months`` in ``readings`` or ``daily_summary``, in place of what is stored for them.
+
+        The new months are written in full before one small file makes them count, so a stop in
+        between changes nothing for readers.  A correction counts once: repeating it does nothing.
+        """
+        corrections = self._replacements(table)
+        if not months or load_id in {c["load_id"] for c in corrections}:
+            return
+        schema, time_col = {"readings": (READINGS_SCHEMA, "ts"), "daily_summary": (DAILY_SCHEMA, "summary_date")}[table]
+        part = f"rewritten/{table}"
+        replaced: dict[str, dict[str, list[str]]] = {table: {}, part: {}}
+        for name in (table, part):
+            for month in months:
+                pattern, fs = self._hadoop(f"{name}/load_id=*/month={month}")
+                for st in fs.globStatus(pattern) or []:
+                    load = st.getPath().getParent().getName()[len("load_id="):]
+                    if name == table or load in {c["load_id"] for c in corrections}:
+                        replaced[name].setdefault(load, []).append(month)
+        if self.base:
+            replaced[table][SEED_LOAD] = sorted(months)
+        out = (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+               .withColumn("load_id", F.lit(load_id)).withColumn("month", month_key(time_col)))
+        self._write(_clustered(out, time_col), part, True)
+        self._write_text(f"replaced/{table}/{load_id}", json.dumps({"load_id": load_id, "replaced": replaced}))
+
+    def _table(self, table: str, schema: T.StructType) -> DataFrame:
+        """The rows that loads wrote to ``table``, with corrected months in place of those they replaced."""
+        own, corrections = self._read(table, schema, True), self._replacements(table)
+        if not corrections:
+            return own
+        part = f"rewritten/{table}"
+        anew = self._read(part, schema, True).where(F.col("load_id").isin([c["load_id"] for c in corrections]))
+        return self._without_replaced(own, table, corrections).unionByName(self._without_replaced(anew, part, corrections))
+
     def _union_base(self, own: DataFrame, name: str, schema: T.StructType, time_col: str | None,
                     exclude_load: str | None, months: list[str] | None, as_date: bool = False) -> DataFrame:
         if months is not None:
@@ -156,18 +244,42 @@ class Warehouse:
             return own
         if months is not None:
             base = self._month_bounds(base, time_col, months, as_date)
+        if time_col:
+            table = "daily_summary" if as_date else "readings"
+            base = self._without_replaced(base, table, self._replacements(table))
         return own.unionByName(base)
 
-    def stations(self, exclude_load: str | None = None) -> DataFrame:
+    def all_stations(self, exclude_load: str | None = None) -> DataFrame:
+        """Every station ever registered, merged ones included."""
         own = self._read("stations", STATIONS_SCHEMA, False)
         return self._union_base(own, "stored_stations", STATIONS_SCHEMA, None, exclude_load, None)
 
+    def stations(self, exclude_load: str | None = None) -> DataFrame:
+        known = self.all_stations(exclude_load)
+        return known.join(self.station_aliases(), "station_id", "left_anti") if self._exists("station_aliases") else known
+
+    def station_aliases(self) -> DataFrame:
+        """``station_id, station_name, kept_id`` of merged stations."""
+        return (self._read("station_aliases", ALIASES_SCHEMA, False).groupBy("station_id")
+                .agg(F.min("station_name").alias("station_name"), F.min("kept_id").alias("kept_id")))
+
+    def station_keys(self) -> DataFrame:
+        """``station_name, station_id`` under which readings of each name are stored; a merged name has the kept id."""
+        merged = self.station_aliases().select("station_id", "kept_id")
+        return self.all_stations().join(merged, "station_id", "left").select("station_name", F.coalesce("kept_id", "station_id").alias("station_id"))
+
+    def merge_stations(self, merged: DataFrame, load_id: str) -> None:
+        """Let the stations of ``merged(station_id, station_name, kept_id)`` live on under the kept ids."""
+        onward = merged.select(F.col("station_id").alias("kept_id"), F.col("kept_id").alias("next"))
+        earlier = self.station_aliases().join(onward, "kept_id").select("station_id", "station_name", F.col("next").alias("kept_id"))
+        self.write_table(merged.select("station_id", "station_name", "kept_id").unionByName(earlier).coalesce(1), "station_aliases", load_id)
+
     def readings(self, exclude_load: str | None = None, months: list[str] | None = None) -> DataFrame:
-        own = self._read("readings", READINGS_SCHEMA, True)
+        own = self._table("readings", READINGS_SCHEMA)
         return self._union_base(own, "stored_readings", READINGS_SCHEMA, "ts", exclude_load, months)
 
     def daily_summary(self, exclude_load: str | None = None, months: list[str] | None = None) -> DataFrame:
-        own = self._read("daily_summary", DAILY_SCHEMA, True)
+        own = self._table("daily_summary", DAILY_SCHEMA)
         return self._union_base(own, "stored_daily", DAILY_SCHEMA, "summary_date", exclude_load, months,
                                 as_date=True)
 
@@ -218,8 +330,21 @@ class Warehouse:
         self._write(_clustered(out, "ts"), "batches", True)
 
     def batch(self, load_id: str) -> DataFrame:
-        schema = T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "inserted_at"])
-        return self._read("batches", schema, True).where(F.col("load_id") == F.lit(load_id)).drop("load_id")
+        return self._read("batches", BATCH_SCHEMA, True).where(F.col("load_id") == F.lit(load_id)).drop("load_id")
+
+    def write_changes(self, df: DataFrame, load_id: str) -> None:
+        """Keep the readings that a correction revised or added; ``month`` is among the columns of ``df``."""
+        self._write(_clustered(df.withColumn("load_id", F.lit(load_id)), "ts"), "changes", True)
+
+    def changes(self, load_id: str) -> DataFrame:
+        return self._read("changes", CHANGES_SCHEMA, True).where(F.col("load_id") == load_id).drop("load_id")
+
+    def write_moves(self, df: DataFrame, load_id: str) -> None:
+        """Keep the readings of merged stations, one per kept id and time, with the ids that had one."""
+        self._write(_clustered(df.withColumn("load_id", F.lit(load_id)), "ts"), "moves", True)
+
+    def moves(self, load_id: str) -> DataFrame:
+        return self._read("moves", MOVES_SCHEMA, True).where(F.col("load_id") == load_id).drop("load_id")
 
     def write_table(self, df: DataFrame, table: str, load_id: str) -> None:
         self._write(df.withColumn("load_id", F.lit(load_id)), table, False)
@@ -247,9 +372,7 @@ class Warehouse:
     # ---- load log ------------------------------------------------------------------------
 
     def _fs_path(self, *parts: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path("/".join([self.path("load_log"), *parts]))
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop("/".join(["load_log", *parts]))
 
     def done_steps(self, load_id: str) -> set[str]:
         """Steps ``load_id`` has committed: one marker file per step under ``load_log/<load_id>/``."""
@@ -311,12 +434,7 @@ class Warehouse:
         marker, fs = self._fs_path("_adopted")
         if not fs.exists(marker):
             return None
-        stream = fs.open(marker)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
+        return self._read_text(marker)
 
     def adopt(self, folder: str) -> None:
         """Take the tables of earlier loads in ``folder`` (``stored_stations``, ``stored_readings``,

@@ -15,8 +15,8 @@ header row to check, so they wait in the warehouse; the manifest is a source of
 the stream too, so its new rows start the micro-batch that takes the waiting
 rows over.
 
-Stations may be registered from the known manifest before the stream starts,
-with the same numbering as a batch load; a micro-batch whose files bring a name
+Stations may be registered from the known manifest before the stream starts, numbered
+as their first files arrived; a micro-batch whose files bring a name
 not registered yet registers it then.
 """
 
@@ -46,9 +46,9 @@ ARRIVAL_ORDER = ("arrived_at", "source_file", "row_no")
 
 def register_manifest_stations(spark: SparkSession, warehouse: Warehouse, files: DataFrame, registry: DataFrame,
                                prefix: str = "stream-") -> None:
-    """Register the stations of every file in the manifest, numbered as a batch load would."""
+    """Register the stations of every file in the manifest, numbered in the order their first files arrived."""
     empty = spark.createDataFrame([], EXPORT_ROWS_SCHEMA)
-    run_load(spark, warehouse, empty, files, registry, load_id=f"{prefix}stations", steps=("stations",))
+    run_load(spark, warehouse, empty, files, registry, load_id=f"{prefix}stations", steps=("stations",), order_cols=ARRIVAL_ORDER)
 
 
 def with_waiting_rows(warehouse: Warehouse, rows: DataFrame, files: DataFrame, load_id: str) -> DataFrame:
