@@ -36,6 +36,9 @@ HEADER_OF: dict[str, str] = dict(MEASURE_HEADERS)
 # Header of the reading time and of the free-text operator column.
 TIMESTAMP_HEADER = "Timestamp"
 REMARKS_HEADER = "Remarks"
+# Where each known header's texts go in the table of raw export rows.
+COLUMN_OF_HEADER: dict[str, str] = {TIMESTAMP_HEADER: "ts_text", REMARKS_HEADER: "remarks",
+                                    **{h: f"{m}_text" for m, h in MEASURE_HEADERS}}
 
 # Measures whose headers a file must carry to be loaded at all.
 REQUIRED_MEASURES: tuple[str, ...] = ("pm25", "pm10", "no2", "so2", "co", "ozone")

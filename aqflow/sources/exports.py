@@ -3,22 +3,19 @@
 A station export is one file whose header row names the reading time and up to
 18 measures, with units.  Files differ from each other: header order varies,
 optional measures are missing, a measure may be text in one file and a number
-in another, and a header may be misspelled.  Reading them with one Spark
-schema would either fail or silently misalign columns, so each file is parsed
-on its own, inside a Spark task:
-
-* ``binaryFile`` lists the files (and reads their bytes in the task that
-  parses them);
-* ``mapInPandas`` parses one file per row with pyarrow (Parquet), pandas
-  (CSV) or the standard library's zip and XML modules (XLSX, first sheet),
-  and emits every value as the text it was written as.
-
-The result has the shape of ``export_rows`` (one row per data row, all
-measures as text, ``row_no`` its position in the file) and ``export_files``
-(one row per file with its header row), so every load and report works the
-same on landed tables and on raw folders.  A file is parsed by one task, so
-the largest file bounds a task's work; folders of many files spread over
-all executors.
+in another, and a header may be misspelled.  One Spark schema for all would
+fail or silently misalign columns, so files are grouped by their header rows:
+
+* Parquet and CSV files with equal headers and types are one scan by Spark's own readers,
+  which divide large files over many tasks;
+* XLSX workbooks have no such reader.  ``mapInPandas`` parses each in one task with the standard
+  library's zip and XML modules (first sheet).
+
+Every value arrives as the text it was written as.  The result has the shape of
+``export_rows`` (one row per data row, all measures as text, ``row_no`` its
+position in the file) and ``export_files`` (one row per file with its header
+row), so every load and report works the same on landed tables and on raw
+folders.  The driver holds the list of files and their headers, never their rows.
 """
 
 from __future__ import annotations
@@ -41,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqflow import config
+from aqflow.sources.split_files import scan_csv_files, scan_parquet_files
 
 SUFFIXES = ("parquet", "csv", "xlsx")
 ROW_COLUMNS = ["source_file", "row_no", "ts_text"] + [f"{m}_text" for m in config.MEASURES] + ["remarks"]
@@ -59,8 +57,6 @@ FILES_SCHEMA = T.StructType([
 # workers need pandas and pyarrow but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COLUMN_OF_HEADER = {config.TIMESTAMP_HEADER: "ts_text", config.REMARKS_HEADER: "remarks",
-                     **{h: f"{m}_text" for m, h in config.MEASURE_HEADERS}}
 _XLSX_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
@@ -70,7 +66,7 @@ def file_format(name: str) -> str | None:
     return suffix if suffix in SUFFIXES else None
 
 
-# ---- per-file parsers (run inside tasks) -----------------------------------------------
+# ---- workbooks, each parsed inside one task -----------------------------------------------
 
 def _plain(number: str) -> str:
     """A number's text without an exponent, which cleaning would refuse."""
@@ -92,23 +88,6 @@ def _text(v) -> str | None:
     return str(v)
 
 
-def _parquet_table(data: bytes) -> tuple[list[str], list[list]]:
-    import pyarrow.parquet as pq
-    table = pq.read_table(io.BytesIO(data))
-    headers = list(table.column_names)
-    columns = [[_text(v) for v in table.column(i).to_pylist()] for i in range(table.num_columns)]
-    return headers, columns
-
-
-def _csv_table(data: bytes) -> tuple[list[str], list[list]]:
-    if not data.strip():
-        return [], []
-    frame = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False, na_filter=False,
-                        encoding="utf-8-sig", skip_blank_lines=False)
-    headers = [str(h) for h in frame.columns]
-    return headers, [frame.iloc[:, i].tolist() for i in range(frame.shape[1])]
-
-
 def _xml(zf: zipfile.ZipFile, name: str) -> ElementTree.Element:
     return ElementTree.fromstring(zf.read(name)) if name in zf.namelist() else ElementTree.Element("none")
 
@@ -171,7 +150,8 @@ def _xlsx_rows(data: bytes) -> Iterator[list[str | None]]:
                 row.clear()
 
 
-def _xlsx_table(data: bytes) -> tuple[list[str], list[list]]:
+def xlsx_table(data: bytes) -> tuple[list[str], list[list]]:
+    """Header row and columns of cell texts of a workbook's first sheet."""
     rows = list(_xlsx_rows(data))
     if not rows:
         return [], []
@@ -181,18 +161,6 @@ def _xlsx_table(data: bytes) -> tuple[list[str], list[list]]:
     return headers, columns
 
 
-def parse_export(name: str, data: bytes) -> tuple[list[str], list[list]]:
-    """Header row and columns of cell texts of one export file."""
-    fmt = file_format(name)
-    if fmt == "parquet":
-        return _parquet_table(data)
-    if fmt == "csv":
-        return _csv_table(data)
-    if fmt == "xlsx":
-        return _xlsx_table(data)
-    raise ValueError(f"unsupported export file {name!r}: expected .parquet, .csv or .xlsx")
-
-
 def _rows_of(name: str, headers: list[str], columns: list[list]) -> pd.DataFrame:
     n = len(columns[0]) if columns else 0
     out = {"source_file": [name] * n, "row_no": list(range(n))}
@@ -200,7 +168,7 @@ def _rows_of(name: str, headers: list[str], columns: list[list]) -> pd.DataFrame
         out[c] = [None] * n
     taken: set[str] = set()
     for h, values in zip(headers, columns):
-        col = _COLUMN_OF_HEADER.get(h)
+        col = config.COLUMN_OF_HEADER.get(h)
         if col and col not in taken:
             taken.add(col)
             out[col] = [None if v is None else str(v) for v in values]
@@ -212,25 +180,15 @@ def _parse_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name = path.rsplit("/", 1)[-1]
-            headers, columns = parse_export(name, bytes(content))
+            headers, columns = xlsx_table(bytes(content))
             frame = _rows_of(name, headers, columns)
             if len(frame):
                 yield frame
 
 
-def header_row(name: str, data: bytes) -> list[str]:
-    """The header row of one export file, reading as little of it as the format allows."""
-    fmt = file_format(name)
-    if fmt == "parquet":
-        import pyarrow.parquet as pq
-        return list(pq.ParquetFile(io.BytesIO(data)).schema_arrow.names)
-    if fmt == "csv":
-        import csv
-        text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline="")
-        return next(csv.reader(text), [])
-    if fmt == "xlsx":
-        return ["" if h is None else h for h in next(_xlsx_rows(data), [])]
-    raise ValueError(f"unsupported export file {name!r}: expected .parquet, .csv or .xlsx")
+def xlsx_header(data: bytes) -> list[str]:
+    """The header row of a workbook, reading no further."""
+    return ["" if h is None else h for h in next(_xlsx_rows(data), [])]
 
 
 def _parse_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -239,7 +197,7 @@ def _parse_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content, length, mtime in zip(batch["path"], batch["content"], batch["length"],
                                                 batch["modificationTime"]):
             name = path.rsplit("/", 1)[-1]
-            headers = header_row(name, bytes(content))
+            headers = xlsx_header(bytes(content))
             recs.append({"source_file": name, "file_format": file_format(name), "arrived_at": mtime,
                          "size_bytes": int(length), "headers": headers})
         yield pd.DataFrame(recs, columns=[f.name for f in FILES_SCHEMA.fields])
@@ -257,21 +215,35 @@ def list_export_files(spark: SparkSession, path: str, formats: tuple[str, ...] =
     return reader.load(path)
 
 
+def _scan_workbooks(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    spread = listing.repartition(cores, "path")
+    return (spread.select("path", "content").mapInPandas(_parse_rows, ROWS_SCHEMA),
+            spread.select("path", "content", "length", "modificationTime").mapInPandas(_parse_headers, FILES_SCHEMA))
+
+
 def scan_exports(spark: SparkSession, path: str, formats: tuple[str, ...] = SUFFIXES) -> tuple[DataFrame, DataFrame]:
-    """``(export_rows, export_files)`` of the raw export files at ``path``.
+    """``(export_rows, export_files)`` of the raw export files at ``path``, a folder or one file.
 
-    File names must be unique across the folder (the station is known only
-    from the file name).  Parsing runs in Spark tasks, one file per row of the
-    file listing, spread over the cluster by repartitioning the listing.
+    File names must be unique across the folder (the station is known only from the file name).
     """
     listing = list_export_files(spark, path, formats)
-    if not listing.take(1):
+    found = listing.select("path", "length", "modificationTime").collect()
+    if not found:
         raise FileNotFoundError(f"no export files ({', '.join(formats)}) at {path}")
-    cores = spark.sparkContext.defaultParallelism
-    spread = listing.repartition(cores, "path")
-    rows = spread.select("path", "content").mapInPandas(_parse_rows, ROWS_SCHEMA)
-    files = spread.select("path", "content", "length", "modificationTime").mapInPandas(_parse_headers, FILES_SCHEMA)
-    return rows, files
+    of_format = {fmt: [r["path"] for r in found if file_format(r["path"]) == fmt] for fmt in SUFFIXES}
+    rows, headers = [], {}
+    for fmt, scan in (("parquet", scan_parquet_files), ("csv", scan_csv_files)):
+        scans, named = scan(spark, of_format[fmt])
+        rows += scans
+        headers |= named
+    files = [spark.createDataFrame([(r["path"].rsplit("/", 1)[-1], file_format(r["path"]), r["modificationTime"], r["length"], headers[r["path"]])
+                                    for r in found if r["path"] in headers], FILES_SCHEMA)]
+    if of_format["xlsx"]:
+        books, book_files = _scan_workbooks(list_export_files(spark, path, ("xlsx",)))
+        rows.append(books)
+        files.append(book_files)
+    return union_exports(rows or [spark.createDataFrame([], ROWS_SCHEMA)]), union_exports(files)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -292,8 +264,3 @@ def union_exports(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def with_arrival(files: DataFrame) -> DataFrame:
-    """``arrived_at`` as a UTC timestamp (file modification time)."""
-    return files.withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))

@@ -1,7 +1,6 @@
 """Raw export files of all three formats read into the landed-export tables and loaded."""
 
 import datetime as dt
-import io
 import os
 import zipfile
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aqflow import config
 from aqflow.operators.cleaning import cleaned_readings, ingest_audit
-from aqflow.sources.exports import header_row, parse_export, scan_exports
+from aqflow.sources.exports import scan_exports, xlsx_header, xlsx_table
 from xlsx_writer import write_xlsx
 
 HEAD = ["Timestamp", "PM2.5 (µg/m³)", "PM10 (µg/m³)", "NO2 (µg/m³)", "SO2 (µg/m³)", "CO (mg/m³)", "Ozone (µg/m³)"]
@@ -52,7 +51,7 @@ def export_dir(scratch_dir):
 def test_parse_xlsx_first_sheet(export_dir):
     name = "Raw_data_15Min_2025_site_104_Delta_Amberfield_AG_15Min.xlsx"
     with open(os.path.join(export_dir, name), "rb") as f:
-        headers, cols = parse_export(name, f.read())
+        headers, cols = xlsx_table(f.read())
     assert headers == HEAD
     assert cols[0] == ["2025-03-01 01:00:00"] and cols[1] == ["40.25"] and cols[2] == ["NaN"]
 
@@ -104,19 +103,44 @@ def test_load_folder_then_rerun_appends_nothing(spark, export_dir, scratch_dir):
     assert spark.sql("SELECT count(*) AS n FROM t_measurements").first()["n"] == 5 and len(views) == 3
 
 
-def test_header_row_matches_full_parse(export_dir):
-    for name in os.listdir(export_dir):
-        if name.endswith((".parquet", ".csv", ".xlsx")):
-            with open(os.path.join(export_dir, name), "rb") as f:
-                data = f.read()
-            assert header_row(name, data) == parse_export(name, data)[0], name
-
-
-def test_typed_parquet_values_become_plain_text():
-    utc = dt.datetime(2025, 1, 1, 6, 15, tzinfo=dt.timezone.utc)
-    out = io.BytesIO()
-    pq.write_table(pa.table({"Timestamp": pa.array([utc], pa.timestamp("us", "UTC")), "v": [0.00005], "w": [1e16]}), out)
-    assert parse_export("a.parquet", out.getvalue())[1] == [["2025-01-01 06:15:00"], ["0.00005"], ["10000000000000000"]]
+def test_files_keep_their_header_rows(spark, export_dir):
+    files = {r.source_file.split("_")[5]: r.headers for r in scan_exports(spark, export_dir)[1].collect()}
+    assert files["101"][:3] == ["PM10 (µg/m³)", "Timestamp", "PM2.5 (µg/m³)"] and files["101"][-1] == "Extra"
+    assert files["102"] == files["104"] == HEAD and files["103"][1] == "PM2.5 (ug/m3)"
+
+
+def test_typed_parquet_values_become_plain_text(spark, scratch_dir):
+    utc, wall = dt.datetime(2025, 1, 1, 6, 15, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, 7, 30)
+    columns = {HEAD[1]: [0.00005], HEAD[2]: [1e16], HEAD[3]: [7], HEAD[4]: [12.5], HEAD[5]: ["1,5"], HEAD[6]: [float("nan")]}
+    pq.write_table(pa.table({"Timestamp": pa.array([utc], pa.timestamp("us", "UTC")), **columns}), os.path.join(scratch_dir, "Zoned (1).parquet"))
+    pq.write_table(pa.table({"Timestamp": pa.array([wall], pa.timestamp("us")), **columns}), os.path.join(scratch_dir, "Süd+wall 100%.parquet"))
+    rows = {r.source_file: r for r in scan_exports(spark, scratch_dir)[0].collect()}
+    assert {n: r.ts_text for n, r in rows.items()} == {"Zoned (1).parquet": "2025-01-01 06:15:00", "Süd+wall 100%.parquet": "2025-01-01 07:30:00"}
+    r = rows["Zoned (1).parquet"]
+    assert (r.pm25_text, r.pm10_text, r.no2_text, r.so2_text, r.co_text, r.ozone_text) == ("0.00005", "10000000000000000", "7", "12.5", "1,5", "NaN")
+
+
+@pytest.mark.parametrize("remark", ["calm, dry", 'he said ""ok"",\nthen left'])
+def test_one_large_file_is_read_by_many_tasks(spark, scratch_dir, remark):
+    """Rows keep their places although a file is divided; with line ends in quoted cells it is read whole."""
+    n = 6000
+    for name, first in (("a (1).csv", 0), ("b.csv", n)):
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8-sig") as f:
+            f.write(",".join(["Remarks", *HEAD]) + "\r\n" + "".join(f'"{remark}",2025-01-01 00:00,{first + i},1,2,3,4,\r\n' for i in range(n)))
+    pq.write_table(pa.table({h: [str(i) for i in range(n)] for h in HEAD}), os.path.join(scratch_dir, "c.parquet"), row_group_size=500)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows, files = scan_exports(spark, scratch_dir)
+        found = rows.select("source_file", "row_no", F.col("pm25_text").cast("int").alias("value"), "remarks", F.spark_partition_id().alias("task")).collect()
+        assert len(found) == 3 * n and files.count() == 3
+        assert all(r.row_no == r.value - (n if r.source_file == "b.csv" else 0) for r in found)
+        assert {r.remarks for r in found if r.source_file != "c.parquet"} == {remark.replace('""', '"')}
+        assert len({r.task for r in found if r.source_file == "c.parquet"}) > 3
+        if "\n" not in remark:
+            assert len({r.task for r in found if r.source_file == "b.csv"}) > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_xlsx_dates_and_sheet_order(scratch_dir):
@@ -138,8 +162,8 @@ def test_xlsx_dates_and_sheet_order(scratch_dir):
                     '<row r="3"><c r="A3" s="2"><v>45658.260416666664</v></c></row></sheetData></worksheet>')
     with open(path, "rb") as f:
         data = f.read()
-    headers, columns = parse_export("a.xlsx", data)
-    assert headers == header_row("a.xlsx", data) == ["Timestamp", "x"]
+    headers, columns = xlsx_table(data)
+    assert headers == xlsx_header(data) == ["Timestamp", "x"]
     assert columns == [["2025-01-01 06:00:00", "2025-01-01 06:15:00"], ["0.000050000000000000002", None]]
 
 
