@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqflow.operators import analysis, cleaning, correlations, episodes, insights, quality, reports, search, stations, summary
+from aqflow.operators import analysis, cleaning, correlations, episodes, estimates, insights, quality, reports, search, stations, summary
 from aqflow.session import new_run_dir
 from aqflow.sources.tables import Tables, spread
 from aqflow.sources.warehouse import Warehouse
@@ -257,6 +257,16 @@ def station_month_p95(spark: SparkSession, base: str) -> DataFrame:
     return reports.station_month_p95_exact(t.stored_readings, t.stored_stations)
 
 
+def estimate_missing_pm25(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated PM2.5 of readings that lack it, and of the days held out to judge the estimates."""
+    return estimates.estimate_missing_pm25(_t(spark, base).stored_readings)
+
+
+def estimate_error(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the PM2.5 estimates beside that of each station's mean."""
+    return estimates.estimate_error(_t(spark, base).stored_readings)
+
+
 # ---- search ------------------------------------------------------------------------------
 
 def _month_col(readings: DataFrame) -> str | None:

@@ -134,3 +134,12 @@ def test_the_station_report_covers_what_was_loaded(spark, scratch_dir):
         assert r.avg_pm25 == pytest.approx(sum(pm25) / len(pm25)) if pm25 else r.avg_pm25 is None
         assert (r.summary_days, r.exceed_days) == (len(means), sum(m > 60 for m in means))
     assert any(isinstance(r.first_date, dt.date) for r in rows)
+
+
+def test_the_command_prints_what_a_load_added(spark, scratch_dir, capfd):
+    import load_exports
+    base = tables_dir("odd")
+    busiest = max(jobs.run_load_command(spark, base).collect(), key=lambda r: r.inserted).source_file
+    load_exports.main([base, scratch_dir + "/wh", "--landed", "--file", busiest, "--registry", base + "/site_registry.parquet"])
+    printed = capfd.readouterr().out
+    assert busiest in printed and "readings_inserted" in printed and "days_skipped" in printed and "|    1|" in printed
