@@ -3,9 +3,10 @@
 A gear rolling hash runs over the bytes of a text.  A chunk begins at a word where the
 hash is the largest among the words around it, so the cuts depend only on nearby bytes:
 an insertion moves the cuts next to it and no others, and a passage that two texts share
-is cut alike in both.  Chunks are compared by digest; every occurrence after the first,
-in order of document and position, is a repeat.  Runs of repeated chunks long enough
-not to be chance are taken out of the text.
+is cut alike in both.  Chunks are compared by digest, two neighbours at a time; every occurrence
+of such a pair after the first, in order of document and position, is a repeat.  Runs of repeated
+pairs long enough not to be chance are taken out of the text, so chunks that stood in
+different places before never add up to a passage.
 """
 
 from __future__ import annotations
@@ -61,18 +62,25 @@ def _chunks(data: np.ndarray, offsets: np.ndarray):
     return starts, ends, np.searchsorted(first, at), first, np.append(first[1:], len(starts))
 
 
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """``(doc_id, place, digest)`` of every chunk of ``text``; ``place`` counts from 0 in each document."""
+def chunk_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(doc_id, place, digest)`` of every pair of neighbouring chunks in ``text``, and of every chunk of ``min_words`` by itself.
+
+    Chunks count from 0 in each document.  ``place`` is twice the number of a pair's second chunk, or twice a single one's and one.
+    """
     def run(batches):
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
                 starts, ends, at, first, last = _chunks(data, offsets)
-                digests = range_hashes(word_hashes(data, starts, ends, lower=False), first, last)
+                words = word_hashes(data, starts, ends, lower=False)
                 text = np.repeat(np.arange(end - row), np.diff(at))
-                ids = batch.column(0).slice(row, end - row).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array((np.arange(len(first)) - at[text]).astype(np.int32)), pa.array(digests.view(np.int64))],
-                    ["doc_id", "place", "digest"])
+                place = np.arange(len(first)) - at[text]
+                second, single = np.flatnonzero(place > 0), np.flatnonzero(last - first >= min_words)
+                # A pair's digest also tells where its border lies.
+                pairs = range_hashes(words, first[second - 1], last[second]) ^ (first[second] - first[second - 1]).astype(np.uint64)
+                digests = np.concatenate([pairs, range_hashes(words, first[single], last[single])])
+                ids = batch.column(0).slice(row, end - row).take(pa.array(np.concatenate([text[second], text[single]])))
+                places = np.concatenate([2 * place[second], 2 * place[single] + 1]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(places), pa.array(digests.view(np.int64))], ["doc_id", "place", "digest"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, place int, digest long")
 
 
@@ -84,12 +92,15 @@ def _cleaned(text_at: int, min_words: int):
                 part = batch.slice(row, end - row)
                 places = part.column(part.num_columns - 2).fill_null([])
                 starts, ends, at, first, last = _chunks(data, offsets)
-                marked = np.zeros(len(first) + 1, bool)
-                marked[places.flatten().to_numpy(zero_copy_only=False) + np.repeat(at[:-1], places.value_lengths().to_numpy())] = True
-                head = np.zeros(len(first) + 1, bool)
-                head[at] = True
-                opens = np.flatnonzero(marked[:-1] & ~(np.append(False, marked[:-2]) & ~head[:-1]))
-                closes = np.flatnonzero(marked[:-1] & ~(marked[1:] & ~head[1:]))
+                found = places.flatten().to_numpy(zero_copy_only=False)
+                found_at = found // 2 + np.repeat(at[:-1], places.value_lengths().to_numpy())
+                # Whether a chunk goes on from the one before it, and whether it is repeated at all.
+                joined, marked = np.zeros(len(first) + 1, bool), np.zeros(len(first) + 1, bool)
+                joined[found_at[found % 2 == 0]] = True
+                marked[found_at] = True
+                marked[:-1] |= joined[1:]
+                opens = np.flatnonzero(marked[:-1] & ~joined[:-1])
+                closes = np.flatnonzero(marked[:-1] & ~joined[1:])
                 long = last[closes] - first[opens] >= min_words
                 opens, closes = opens[long], closes[long]
                 text = np.searchsorted(at, opens, "right") - 1
@@ -116,7 +127,7 @@ def _cleaned(text_at: int, min_words: int):
 
 def _with_repeats_cut(docs: DataFrame, min_words: int) -> DataFrame:
     """``docs`` with cleaned texts and the columns ``__words``, ``__spans`` and ``__first``."""
-    chunks = chunk_table(docs)
+    chunks = chunk_table(docs, min_words)
     first = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("digest", "first"))
     repeats = (chunks.join(first, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place")))

@@ -147,12 +147,9 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_accepted(docs: DataFrame, model: QualityModel, accept: float = ACCEPT) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores at least ``accept``."""
-    at = docs.columns.index("text")
-
-    def run(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(_scores(model, batch.column(at)) >= accept))
-    return docs.mapInArrow(run, docs.schema)
+    # Only the texts go to Python, and only their scores come back.
+    scored = F.arrow_udf(lambda texts: pa.array(_scores(model, texts)), "double")
+    return docs.where(scored("text") >= accept)
 
 
 def held_out(folds: int = 5, fold: int = 0):
