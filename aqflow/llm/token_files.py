@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from aqflow.llm.array_files import open_input, open_output
-from aqflow.llm.segments import SegmentCache, written
+from aqflow.llm.segment_table import SegmentTable
 from aqflow.session import new_run_dir
 
 BLOCK = 1 << 16
@@ -112,16 +112,14 @@ class TokenFile:
 
 
 @lru_cache(2)
-def _encoder(path: str) -> SegmentCache:
-    """Ids by the tokenizers library; its pre-tokenizer splits each new segment."""
+def _encoder(path: str) -> SegmentTable:
+    """Ids by the tokenizers library; a token's written form has one character for each byte."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-
-    def encode(new):
-        split = [tokenizer.pre_tokenizer.pre_tokenize_str(written(s)) for s in new]
-        ids = {w: [t.id for t in tokenizer.model.tokenize(w)] for w in {w for ws in split for w, _ in ws}}
-        return [[i for w, _ in ws for i in ids[w]] for ws in split]
-    return SegmentCache(encode)
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+    return SegmentTable(lambda texts: [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], token_bytes)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None, end: int = END) -> list[tuple[str, int, int]]:
@@ -139,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, offsets = _encoder(tokenizer).texts([t or "" for t in part.column(1).to_pylist()])
+                ids, offsets = _encoder(tokenizer).texts(part.column(1))
                 doc_ids, sizes = part.column(0), np.diff(offsets) + 1
                 if writer is None:
                     writer, first = TokenFileWriter(open_output(path)), doc_ids[0].as_py()
