@@ -128,6 +128,9 @@ def dataset_extent(readings: DataFrame, stations: DataFrame) -> DataFrame:
                          F.coalesce(names, F.array().cast("array<string>")).alias("stations"))
 
 
-def sort_chronological(df: DataFrame, time_col: str = "ts") -> DataFrame:
-    """Rows in time order (for presentation; a sort is a full shuffle, so only on final output)."""
-    return df.orderBy(time_col)
+def sort_chronological(df: DataFrame, time_col: str = "ts", within_files: bool = False) -> DataFrame:
+    """Rows in time order, over the whole result or within each file about to be written.
+
+    The first is a full shuffle, so only for final output.
+    """
+    return df.sortWithinPartitions(time_col) if within_files else df.orderBy(time_col)

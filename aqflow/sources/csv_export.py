@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqflow.operators.search import sort_chronological
+
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -19,24 +21,26 @@ def export_file_name(prefix: str, p: str, d_from, d_to) -> str:
 
 
 def write_single_csv(result: DataFrame, folder: str, file_name: str, value_header: str) -> str:
-    """Write ``ts, value`` rows to ``folder/file_name`` as one CSV file with header ``ts,<value_header>``.
+    """Write ``ts, value`` rows in time order to ``folder/file_name`` as one CSV file with header ``ts,<value_header>``.
+
+    An existing file is an error, never overwritten.
 
     The rows are computed in parallel; only the final write is one task, since
     the output is one file.  Spark writes into a fresh staging folder, whose
     single part file is then renamed into place and the staging folder removed.
     """
     spark = result.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(target.toString())
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (result.select("ts", F.col("value").alias(value_header)).repartition(1)
+    (sort_chronological(result.select("ts", F.col("value").alias(value_header)).repartition(1), within_files=True)
      .write.option("header", True).option("timestampNTZFormat", TS_FORMAT).csv(staging))
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     fs = staged.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
     if parts:
         fs.rename(parts[0], target)
     else:

@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
+
 from aqflow import jobs
 from aqflow.functions.columns import parse_number
-from aqflow.sources.exports import list_export_files
+from aqflow.sources.exports import list_export_files, union_exports
 from helpers import tables_dir
 from pyspark.sql import functions as F
 
@@ -29,3 +31,20 @@ def test_suffixes_match_in_any_case(spark, scratch_dir):
             f.write("x")
     found = {os.path.basename(r.path) for r in list_export_files(spark, scratch_dir).select("path").collect()}
     assert found == {"a.CSV", "b.csv", "c.Parquet"}
+
+
+def test_search_results_are_written_as_one_csv_file_in_time_order(spark, scratch_dir):
+    found = jobs.export_search_csv(spark, tables_dir("sf0.001"), "no2", "2023-01-01", "2025-12-31", target=scratch_dir)
+    name, = [n for n in os.listdir(scratch_dir) if not n.startswith(".")]
+    assert name == "search_no2_2023-01-01_2025-12-31.csv"
+    with open(os.path.join(scratch_dir, name)) as f:
+        header, *lines = f.read().splitlines()
+    times = [line.split(",")[0] for line in lines]
+    assert header == "ts,no2" and times == sorted(times) and len(times) == found.count() > 0
+    with pytest.raises(FileExistsError):
+        jobs.export_search_csv(spark, tables_dir("sf0.001"), "no2", "2023-01-01", "2025-12-31", target=scratch_dir)
+
+
+def test_union_keeps_repeats_and_fills_absent_columns(spark):
+    both = union_exports([spark.createDataFrame([(1, "a")], "x int, y string"), spark.createDataFrame([(1,), (1,)], "x int")])
+    assert sorted(map(tuple, both.collect()), key=str) == [(1, "a"), (1, None), (1, None)]
