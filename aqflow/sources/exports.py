@@ -34,7 +34,6 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqflow import config

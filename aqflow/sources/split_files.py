@@ -84,7 +84,7 @@ def _first_line(spark: SparkSession, path: str) -> str:
     p = jvm.org.apache.hadoop.fs.Path(path)
     stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
     try:
-        return (jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or "").removeprefix("﻿")
+        return (jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or "").removeprefix("\ufeff")
     finally:
         stream.close()
 

@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aqflow import config
 from aqflow.operators.cleaning import cleaned_readings, ingest_audit
 from aqflow.sources.exports import scan_exports, xlsx_header, xlsx_table
 from xlsx_writer import write_xlsx
