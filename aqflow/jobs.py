@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqflow.operators import analysis, cleaning, correlations, episodes, estimates, insights, quality, reports, search, stations, summary
+from aqflow.operators import (
+    analysis, cleaning, copies, correlations, episodes, estimates, forecasts, insights, quality, reports, search, stations, summary, trends)
 from aqflow.session import new_run_dir
 from aqflow.sources.tables import Tables, spread
 from aqflow.sources.warehouse import Warehouse
@@ -70,6 +71,18 @@ def unregistered_sites(spark: SparkSession, base: str) -> DataFrame:
     return stations.unregistered_sites(named, cleaning.file_row_counts(t.export_rows))
 
 
+def find_copied_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of export files with the same measurements, and whether they name the same site."""
+    return copies.find_copied_exports(cleaned_readings(spark, base))
+
+
+def monthly_mean_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How each export that arrived changed the monthly PM2.5 mean of its station."""
+    t = _t(spark, base)
+    deliveries = cleaning.cleaned_readings(spread(t.export_rows), t.export_files, t.site_registry, ignore_copy_mark=True)
+    return trends.monthly_mean_revisions(deliveries, t.export_files, t.stored_readings, t.stored_stations)
+
+
 # ---- daily summaries ---------------------------------------------------------------------
 
 def daily_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -267,6 +280,16 @@ def estimate_error(spark: SparkSession, base: str) -> DataFrame:
     return estimates.estimate_error(_t(spark, base).stored_readings)
 
 
+def forecast_next_day_pm25(spark: SparkSession, base: str) -> DataFrame:
+    """Mean PM2.5 forecast for each station's coming day, and for every past day from the days before it."""
+    return forecasts.forecast_next_day_pm25(_t(spark, base).stored_readings)
+
+
+def forecast_error(spark: SparkSession, base: str) -> DataFrame:
+    """Error of the forecasts of past days beside that of the station's mean so far."""
+    return forecasts.forecast_error(_t(spark, base).stored_readings)
+
+
 # ---- search ------------------------------------------------------------------------------
 
 def _month_col(readings: DataFrame) -> str | None:
@@ -382,6 +405,19 @@ def merge_split_stations(spark: SparkSession, base: str, target: str | None = No
     return merge(_load(spark, base, target, steps=("stations", "batch", "readings", "daily_summary")).warehouse)
 
 
+def withdraw_exports(spark: SparkSession, base: str, files: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Load all landed files, then take ``files`` back out, by default all that were exported again; returns what became of their readings."""
+    from aqflow.plans.withdraw import withdraw_exports as withdraw
+    t, wh = _t(spark, base), _load(spark, base, target, steps=("stations", "batch", "readings", "daily_summary")).warehouse
+    named = None if files is None else spark.createDataFrame([(f,) for f in files], "source_file string")
+    return withdraw(spark, wh, spread(t.export_rows), t.export_files, t.site_registry, named)
+
+
+def long_term_trend(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load all landed files, then tell how PM2.5 changes over the years at each station."""
+    return trends.long_term_trend(_load(spark, base, target, steps=("stations", "batch", "readings")).warehouse.stored_readings)
+
+
 def append_daily_summaries(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """A load run up to its daily summaries; returns the station-day summaries it appended."""
     return _load(spark, base, target, steps=("stations", "batch", "daily_summary")).appended_daily()

@@ -123,10 +123,11 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
     ``steps`` limits the run to a subset, in order; steps already committed for
     this load are skipped.  The first run of a load records its steps, unless
     ``Warehouse.plan_steps`` has done so; it is finished when those are committed.  ``order_cols`` decides which copy of a repeated
-    (station_id, ts) the batch keeps; ``arrived_at`` may be among them.
+    (station_id, ts) the batch keeps; ``arrived_at`` may be among them.  Files that were withdrawn are left out.
     """
     load_id = load_id or new_load_id()
     wh = warehouse
+    rows, files = wh.without_withdrawn(rows), wh.without_withdrawn(files)
     done = wh.done_steps(load_id)
     planned = wh.planned_steps(load_id)
     if planned is None:

@@ -61,6 +61,7 @@ def apply_revisions(spark: SparkSession, wh: Warehouse, rows: DataFrame, files:
     again with its ``load_id``; the driver holds only the list of months.
     """
     load_id = load_id or new_load_id()
+    rows, files = wh.without_withdrawn(rows), wh.without_withdrawn(files)
     done = wh.done_steps(load_id)
     if wh.planned_steps(load_id) is None:
         wh.plan_steps(load_id, STEPS)

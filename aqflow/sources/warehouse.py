@@ -13,6 +13,8 @@ Layout under one root folder::
     replaced/<table>/<id>                  what each correction replaced (JSON)
     changes/, moves/load_id=<id>/month=<yyyy-MM>/    readings that a correction changed, or that changed station
     merges/load_id=<id>/                   where each station went when split ones were merged
+    withdrawn/load_id=<id>/                export files taken back out, which later loads leave out
+    taken/load_id=<id>/month=<yyyy-MM>/    readings that had come from those files
     station_aliases/load_id=<id>/          merged stations and the station that took over
     waiting/load_id=<id>/                  streamed rows whose file is not in the manifest yet
     released/load_id=<id>/                 files whose waiting rows a micro-batch took over
@@ -37,6 +39,7 @@ from pyspark.sql import types as T
 
 from aqflow import config
 from aqflow.functions.columns import month_key
+from aqflow.functions.joins import dimension
 
 STATIONS_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()),
@@ -73,6 +76,8 @@ INSIGHTS_SCHEMA = T.StructType([
 BATCH_SCHEMA = T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "inserted_at"] + [T.StructField("source_file", T.StringType())])
 CHANGES_SCHEMA = T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "inserted_at"] + [T.StructField("added", T.BooleanType())])
 MOVES_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("kept_id", T.LongType()), T.StructField("ids", T.ArrayType(T.LongType()))])
+TAKEN_SCHEMA = T.StructType([*READINGS_SCHEMA.fields[:2], T.StructField("appended", T.BooleanType())])
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 ALIASES_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()), T.StructField("station_name", T.StringType()), T.StructField("kept_id", T.LongType())])
 
@@ -224,6 +229,18 @@ class Warehouse:
         self._write(_clustered(out, time_col), part, True)
         self._write_text(f"replaced/{table}/{load_id}", json.dumps({"load_id": load_id, "replaced": replaced}))
 
+    def corrections(self) -> list[str]:
+        """Load ids of the corrections that replaced readings."""
+        return sorted(c["load_id"] for c in self._replacements("readings"))
+
+    def adopted(self, table: str, months: list[str]) -> DataFrame:
+        """Rows of ``readings`` or ``daily_summary`` in ``months`` that were stored before the first load."""
+        schema, time_col = {"readings": (READINGS_SCHEMA, "ts"), "daily_summary": (DAILY_SCHEMA, "summary_date")}[table]
+        base = self._base_table({"readings": "stored_readings", "daily_summary": "stored_daily"}[table], schema, time_col)
+        if base is None:
+            return self.spark.createDataFrame([], _with_partition_cols(schema, True))
+        return self._month_bounds(base, time_col, months, table == "daily_summary")
+
     def _table(self, table: str, schema: T.StructType) -> DataFrame:
         """The rows that loads wrote to ``table``, with corrected months in place of those they replaced."""
         own, corrections = self._read(table, schema, True), self._replacements(table)
@@ -329,8 +346,12 @@ class Warehouse:
         out = df.withColumn("load_id", F.lit(load_id)).withColumn("month", month_key("ts"))
         self._write(_clustered(out, "ts"), "batches", True)
 
+    def batches(self) -> DataFrame:
+        """The de-duplicated batches of all loads and corrections, with the file of each reading."""
+        return self._read("batches", BATCH_SCHEMA, True)
+
     def batch(self, load_id: str) -> DataFrame:
-        return self._read("batches", BATCH_SCHEMA, True).where(F.col("load_id") == F.lit(load_id)).drop("load_id")
+        return self.batches().where(F.col("load_id") == F.lit(load_id)).drop("load_id")
 
     def write_changes(self, df: DataFrame, load_id: str) -> None:
         """Keep the readings that a correction revised or added; ``month`` is among the columns of ``df``."""
@@ -346,6 +367,23 @@ class Warehouse:
     def moves(self, load_id: str) -> DataFrame:
         return self._read("moves", MOVES_SCHEMA, True).where(F.col("load_id") == load_id).drop("load_id")
 
+    def write_taken(self, df: DataFrame, load_id: str) -> None:
+        """Keep the readings that had come from withdrawn files; ``month`` is among the columns of ``df``."""
+        self._write(_clustered(df.withColumn("load_id", F.lit(load_id)), "ts"), "taken", True)
+
+    def taken(self, load_id: str) -> DataFrame:
+        return self._read("taken", TAKEN_SCHEMA, True).where(F.col("load_id") == load_id).drop("load_id")
+
+    def withdrawn_files(self) -> DataFrame:
+        """``source_file, load_id`` of export files taken back out."""
+        return self.read_table("withdrawn", schema=WITHDRAWN_SCHEMA)
+
+    def without_withdrawn(self, df: DataFrame) -> DataFrame:
+        """``df`` without the rows of export files taken back out."""
+        if not self._exists("withdrawn"):
+            return df
+        return df.join(dimension(self.withdrawn_files().select("source_file").distinct()), "source_file", "left_anti")
+
     def write_table(self, df: DataFrame, table: str, load_id: str) -> None:
         self._write(df.withColumn("load_id", F.lit(load_id)), table, False)
 
