@@ -56,8 +56,8 @@ def write_arrays(folder: str, *arrays: np.ndarray) -> str:
     return path
 
 
-def map_arrays(path: str, n: int, *kinds: type) -> list[np.ndarray]:
-    """The arrays of ``write_arrays``, each of ``n`` items, mapped into memory once per process.
+def map_arrays(path: str, n: int, *kinds: type | tuple[type, int]) -> list[np.ndarray]:
+    """The arrays of ``write_arrays``, each of ``n`` items or as many as stand beside its type, mapped into memory once per process.
 
     From a store that can't be mapped, the file is copied to local disk first; the copy has no
     name there, so it goes when the process ends.
@@ -67,7 +67,8 @@ def map_arrays(path: str, n: int, *kinds: type) -> list[np.ndarray]:
         raw = _map(path) if n else np.zeros(0, np.uint8)
         out, at = [], 0
         for kind in kinds:
-            size = n * np.dtype(kind).itemsize
+            kind, items = kind if isinstance(kind, tuple) else (kind, n)
+            size = items * np.dtype(kind).itemsize
             out.append(raw[at:at + size].view(kind))
             at += size + -size % _ALIGN
         _open[key] = out

@@ -3,12 +3,12 @@
 Training runs in Spark, in two steps.  The first counts words and numbers them by their
 place among the sorted 64-bit hashes.  The second counts runs of ``order`` words, then goes
 down one order at a time: each distinct run adds one to the count of the run without its
-first word, and its own count to the figures of the context before its last word.  Tasks send
-these as compressed blocks of word numbers to shards, and each shard is written as sorted
-arrays to the cluster's shared folder.  Scoring tasks map those arrays into memory and look
+first word, and its own count to the figures of the context before its last word.  A run and
+the context of the same words are one entry.  Tasks send these as compressed blocks of word
+numbers to shards, and each shard is written as sorted arrays to the cluster's shared folder.  Scoring tasks map those arrays into memory and look
 up all tokens of a slice at once.
 
-Runs and contexts are found by a 64-bit hash of all their words' numbers.
+Runs are found by a 64-bit hash of all their words' numbers; files keep its first 48 bits or more.
 """
 
 from __future__ import annotations
@@ -150,24 +150,26 @@ def _merged_words(folder: str):
     return merge
 
 
-# What a row of the run counts holds: a block of runs or contexts on its way, or a file of them.
-_RUNS, _CONTEXTS, _RUN_FILE, _CONTEXT_FILE = range(4)
-_ROWS = {"kind": pa.int32(), "size": pa.int32(), "shard": pa.int32(), "ids": pa.binary(), "sums": pa.binary(), "path": pa.string(),
-         "once": pa.bool_(), "n": pa.int64(), "total": pa.int64(), "ones": pa.int64(), "twos": pa.int64(), "threes": pa.int64(), "fours": pa.int64()}
-_ROWS_DDL = ("kind int, size int, shard int, ids binary, sums binary, path string, "
-             "once boolean, n long, total long, ones long, twos long, threes long, fours long")
+# A row of the run counts is a block of runs on its way to their shard, or a file of them.
+_BLOCK, _FILE = range(2)
+_ROWS = {"kind": pa.int32(), "size": pa.int32(), "shard": pa.int32(), "ids": pa.binary(), "sums": pa.binary(), "path": pa.string(), "once": pa.bool_(),
+         "n": pa.int64(), "seen": pa.int64(), "total": pa.int64(), "ones": pa.int64(), "twos": pa.int64(), "threes": pa.int64(), "fours": pa.int64()}
+_ROWS_DDL = ("kind int, size int, shard int, ids binary, sums binary, path string, once boolean, "
+             "n long, seen long, total long, ones long, twos long, threes long, fours long")
+# The sums of a run: its count, then as a context the total count of what follows, and how many different words follow once, twice and more often.
+# The longest runs have only a count.  These are the sums of one that occurs once.
+_ONCE = np.array([1, 1, 1, 0, 0])
 
 
-def _blocks(kind: int, size: int, runs: np.ndarray, sums: np.ndarray, shards: int):
-    """Rows that carry the sums of distinct runs (or contexts of runs) of ``size`` words to their shards."""
-    keys, runs, sums = _summed_runs(runs, sums)
+def _blocks(keys: np.ndarray, runs: np.ndarray, sums: np.ndarray, shards: int):
+    """Rows that carry the sums of distinct runs, in the order of their keys, to their shards."""
     cuts = _cuts(keys, shards)
     for s in np.flatnonzero(np.diff(cuts)):
         ids, values = runs[:, cuts[s]:cuts[s + 1]], sums[:, cuts[s]:cuts[s + 1]]
         order = np.lexsort(ids[::-1])
         ids = ids[:, order]
         ids[0, 1:] = np.diff(ids[0])
-        yield (kind, size, int(s), pack(ids.ravel()), pack(values[:, order].ravel()), *[None] * 8)
+        yield (_BLOCK, len(runs), int(s), pack(ids.ravel()), pack(values[:, order].ravel()), *[None] * 9)
 
 
 def _counted_runs(model: NgramModel):
@@ -181,43 +183,77 @@ def _counted_runs(model: NgramModel):
                 n += len(tokens)
                 if n > SEND_AT:
                     runs, held, n = np.concatenate(held, axis=1), [], 0
-                    for row in _blocks(_RUNS, model.order, runs, np.ones((1, runs.shape[1]), np.int64), model.shards):
+                    for row in _blocks(*_summed_runs(runs, np.ones((1, runs.shape[1]), np.int64)), model.shards):
                         yield _batch([row], _ROWS)
         if n:
             runs = np.concatenate(held, axis=1)
-            for row in _blocks(_RUNS, model.order, runs, np.ones((1, n), np.int64), model.shards):
+            for row in _blocks(*_summed_runs(runs, np.ones((1, n), np.int64)), model.shards):
                 yield _batch([row], _ROWS)
     return count
 
 
-def _files(folder: str, kind: int, size: int, shard: int, keys: np.ndarray, sums: np.ndarray):
-    """Write keys and sums; of those that occur once, whose sums are known, only the keys."""
-    once = sums[0] == 1
+def _index_bits(n: int) -> int:
+    """Bits of a key that the index of ``n`` keys tells apart, so that 16 to 32 keys share an entry."""
+    return max(n.bit_length() - 5, 0)
+
+
+def _split_keys(keys: np.ndarray, shards: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's entry in the index of its shard's ``n`` keys, and the 32 bits that follow."""
+    rest, bits = keys << np.uint64((shards - 1).bit_length()), np.uint64(32 - _index_bits(n))
+    return (rest >> np.uint64(32) >> bits).astype(np.int64), (rest >> bits).astype(np.uint32)
+
+
+def _find_split(index: np.ndarray, low: np.ndarray, entry: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of split keys, and whether each is there, by a binary search of all entries at once."""
+    at, end = index[entry].astype(np.int64), index[entry + 1].astype(np.int64)
+    step = 1 << int((end - at).max()).bit_length()
+    while step := step >> 1:
+        ahead = at + step
+        at += step * ((ahead <= end) & (low[np.minimum(ahead, len(low)) - 1] < wanted))
+    return at, (at < end) & (low[np.minimum(at, len(low) - 1)] == wanted)
+
+
+def _files(folder: str, shards: int, size: int, shard: int, keys: np.ndarray, sums: np.ndarray):
+    """Write keys and sums; of runs that occur once, whose sums are known, only the keys."""
+    once = (sums == _ONCE[:len(sums), None]).all(axis=0)
     for part in (once, ~once):
-        if part.any():
+        n = int(part.sum())
+        if n:
             counts = sums[0][part]
+            entry, low = _split_keys(keys[part], shards, n)
+            index = np.searchsorted(entry, np.arange((1 << _index_bits(n)) + 1)).astype(np.uint32)
             arrays = [] if part is once else [x[part].astype(np.float32) for x in sums]
-            yield (kind, size, shard, None, None, write_arrays(folder, keys[part], *arrays), part is once,
-                   len(counts), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)))
+            yield (_FILE, size, shard, None, None, write_arrays(folder, index, low, *arrays), part is once,
+                   n, int((counts > 0).sum()), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)))
+
+
+def _shorter(runs: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What runs that occur ``c`` times add to runs one word shorter: distinct keys, runs and their sums."""
+    before = _summed_runs(runs[:-1], np.stack([c, c == 1, c == 2, c > 2]).astype(np.int64))
+    after = _summed_runs(runs[1:], np.ones((1, len(c)), np.int64))
+    keys = np.union1d(before[0], after[0])
+    out, sums = np.empty((len(runs) - 1, len(keys)), runs.dtype), np.zeros((len(_ONCE), len(keys)), np.int64)
+    for (own, ids, values), rows in ((before, slice(1, None)), (after, slice(0, 1))):
+        at = np.searchsorted(keys, own)
+        out[:, at], sums[rows, at] = ids, values
+    return keys, out, sums
 
 
 def _merged_runs(folder: str, shards: int, number: type):
-    """Write the runs or contexts of one shard, and send what runs add to their contexts and to the next lower order."""
+    """Write the runs of one shard, and send on what they add to shorter ones."""
     def merge(blocks: pa.Table) -> pa.Table:
         kind, size, shard = (blocks.column(k)[0].as_py() for k in ("kind", "size", "shard"))
-        if kind in (_RUN_FILE, _CONTEXT_FILE):
+        if kind == _FILE:
             return blocks
-        width = size - (kind == _CONTEXTS)
-        ids = [unpack(x.as_py(), number).reshape(width, -1) for x in blocks.column("ids")]
+        ids = [unpack(x.as_py(), number).reshape(size, -1) for x in blocks.column("ids")]
         ids = [np.concatenate([np.cumsum(x[:1], axis=1, dtype=number), x[1:]]) for x in ids]
         sums = [unpack(s.as_py(), np.int64).reshape(-1, i.shape[1]) for s, i in zip(blocks.column("sums"), ids)]
         keys, runs, sums = _summed_runs(np.concatenate(ids, axis=1), np.concatenate(sums, axis=1))
         del ids
-        rows = list(_files(folder, _RUN_FILE if kind == _RUNS else _CONTEXT_FILE, size, shard, keys, sums))
-        if kind == _RUNS and size > 1:
-            c = sums[0]
-            rows += _blocks(_CONTEXTS, size, runs[:-1], np.stack([c, c == 1, c == 2, c > 2]).astype(np.int64), shards)
-            rows += _blocks(_RUNS, size - 1, runs[1:], np.ones((1, len(c)), np.int64), shards)
+        rows = list(_files(folder, shards, size, shard, keys, sums))
+        if size > 1:
+            seen = sums[0] > 0
+            rows += _blocks(*_shorter(runs[:, seen], sums[0][seen]), shards)
         return pa.Table.from_batches([_batch(rows, _ROWS)])
     return merge
 
@@ -235,8 +271,8 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
 class NgramModel:
     """Where the arrays of a trained model lie, and its totals.
 
-    ``words`` maps a shard to its file, length and first word number.  ``runs`` and ``contexts`` map
-    the size of runs and a shard to files: path, length and whether all in it occur once.
+    ``words`` maps a shard to its file, length and first word number.  ``runs`` maps the size of runs
+    and a shard to files: path, length and whether all in it occur once.
     """
 
     order: int
@@ -245,7 +281,6 @@ class NgramModel:
     vocabulary: int = 0
     words: dict[int, tuple[str, int, int]] = field(default_factory=dict)
     runs: dict[tuple[int, int], list[tuple[str, int, bool]]] = field(default_factory=dict)
-    contexts: dict[tuple[int, int], list[tuple[str, int, bool]]] = field(default_factory=dict)
     discounts: dict[int, np.ndarray] = field(default_factory=dict)
     # Of single words: the sum of their counts, and the probability left to unseen ones.
     single_total: int = 1
@@ -275,18 +310,18 @@ class NgramModel:
         ids[words == _START] = self.start
         return ids, counts
 
-    def _look_up(self, files: dict, size: int, runs: np.ndarray, once: tuple[int, ...]) -> list[np.ndarray]:
-        """The sums of each column of ``runs``: ``once`` where it occurs once, 0 where it is absent."""
+    def _look_up(self, runs: np.ndarray, first: int, last: int) -> list[np.ndarray]:
+        """The sums from ``first`` up to ``last`` of each column of ``runs``, 0 where it is absent."""
         wanted, where = np.unique(_keys(runs), return_inverse=True)
-        out = np.zeros((len(once), len(wanted)))
-        cuts = _cuts(wanted, self.shards)
+        out = np.zeros((last - first, len(wanted)))
+        cuts, held = _cuts(wanted, self.shards), 1 if len(runs) == self.order else len(_ONCE)
         for s in np.flatnonzero(np.diff(cuts)):
-            for path, n, single in files.get((size, int(s)), ()):
-                keys, *sums = map_arrays(path, n, np.uint64, *[np.float32] * (0 if single else len(once)))
-                at, there = _find(keys, wanted[cuts[s]:cuts[s + 1]])
+            for path, n, once in self.runs.get((len(runs), int(s)), ()):
+                index, low, *sums = map_arrays(path, n, (np.uint32, (1 << _index_bits(n)) + 1), np.uint32, *[np.float32] * (0 if once else held))
+                at, there = _find_split(index, low, *_split_keys(wanted[cuts[s]:cuts[s + 1]], self.shards, n))
                 there = np.flatnonzero(there)
-                for i, o in enumerate(out):
-                    o[cuts[s] + there] = once[i] if single else sums[i][at[there]]
+                for i, o in enumerate(out, first):
+                    o[cuts[s] + there] = _ONCE[i] if once else sums[i][at[there]]
         return list(out[:, where])
 
     def run_probabilities(self, runs: np.ndarray) -> np.ndarray:
@@ -294,12 +329,12 @@ class NgramModel:
         p = np.full(runs.shape[1], 1 / (self.vocabulary + 1))
         for size in range(1, len(runs) + 1 if self.tokens else 1):
             own, d = runs[-size:], self.discounts[size]
-            c, = self._look_up(self.runs, size, own, (1,))
+            c, = self._look_up(own, 0, 1)
             kept = c - d[np.minimum(c, 3).astype(int)]
             if size == 1:
                 p = kept / self.single_total + self.single_left * p
             else:
-                total, one, two, more = self._look_up(self.contexts, size, own[:-1], (1, 1, 0, 0))
+                total, one, two, more = self._look_up(own[:-1], 1, 5)
                 p = np.where(total > 0, (kept + (d[1] * one + d[2] * two + d[3] * more) * p) / np.maximum(total, 1), p)
         return p
 
@@ -334,11 +369,10 @@ def train(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS)
         rows = rows.groupBy("kind", "size", "shard").applyInArrow(_merged_runs(folder, model.shards, model.number), _ROWS_DDL)
     files = rows.collect()
     for r in files:
-        place = model.runs if r["kind"] == _RUN_FILE else model.contexts
-        place.setdefault((r["size"], r["shard"]), []).append((r["path"], r["n"], r["once"]))
+        model.runs.setdefault((r["size"], r["shard"]), []).append((r["path"], r["n"], r["once"]))
     for k in range(1, order + 1):
-        own = [r for r in files if r["kind"] == _RUN_FILE and r["size"] == k]
-        n, total, *ranks = (sum(r[x] for r in own) for x in ("n", "total", "ones", "twos", "threes", "fours"))
+        own = [r for r in files if r["size"] == k]
+        n, total, *ranks = (sum(r[x] for r in own) for x in ("seen", "total", "ones", "twos", "threes", "fours"))
         model.discounts[k] = d = _discounts(*ranks)
         if k == 1:
             model.single_total = total
@@ -349,7 +383,7 @@ def train(docs: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Per row of ``docs``: token count, known tokens, and log10 probabilities of the whole text.
 
     ``base_score`` is that of single words with one added to each count; ``score`` that of the
