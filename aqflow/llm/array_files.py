@@ -64,7 +64,7 @@ def map_arrays(path: str, n: int, *kinds: type | tuple[type, int]) -> list[np.nd
     """
     key = (path, n, kinds)
     if key not in _open:
-        raw = _map(path) if n else np.zeros(0, np.uint8)
+        raw = _map(path).view(np.ndarray) if n else np.zeros(0, np.uint8)
         out, at = [], 0
         for kind in kinds:
             kind, items = kind if isinstance(kind, tuple) else (kind, n)

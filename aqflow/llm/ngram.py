@@ -5,8 +5,8 @@ place among the sorted 64-bit hashes.  The second counts runs of ``order`` words
 down one order at a time: each distinct run adds one to the count of the run without its
 first word, and its own count to the figures of the context before its last word.  A run and
 the context of the same words are one entry.  Tasks send these as compressed blocks of word
-numbers to shards, and each shard is written as sorted arrays to the cluster's shared folder.  Scoring tasks map those arrays into memory and look
-up all tokens of a slice at once.
+numbers to shards, and each shard is written as sorted arrays to the cluster's shared folder.
+Scoring tasks map those arrays into memory and look up all tokens of a slice at once.
 
 Runs are found by a 64-bit hash of all their words' numbers; files keep its first 48 bits or more.
 """
@@ -31,6 +31,8 @@ SHARD_TOKENS = 4_000_000
 MERGE_AT = 6_000_000
 # Runs a task gathers before it sends them on.
 SEND_AT = 5_000_000
+# Bytes of text scored together; each slice looks into all files of the model.
+SCORE_BYTES = 1 << 21
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0xD1342543DE82EF95)
 _STEP = np.uint64(0xDA942042E4DD58B5)
@@ -231,7 +233,8 @@ def _shorter(runs: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """What runs that occur ``c`` times add to runs one word shorter: distinct keys, runs and their sums."""
     before = _summed_runs(runs[:-1], np.stack([c, c == 1, c == 2, c > 2]).astype(np.int64))
     after = _summed_runs(runs[1:], np.ones((1, len(c)), np.int64))
-    keys = np.union1d(before[0], after[0])
+    keys = np.sort(np.concatenate([before[0], after[0]]))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
     out, sums = np.empty((len(runs) - 1, len(keys)), runs.dtype), np.zeros((len(_ONCE), len(keys)), np.int64)
     for (own, ids, values), rows in ((before, slice(1, None)), (after, slice(0, 1))):
         at = np.searchsorted(keys, own)
@@ -327,14 +330,19 @@ class NgramModel:
     def run_probabilities(self, runs: np.ndarray) -> np.ndarray:
         """P(last word | words before it) for columns of word numbers, interpolated through all lower orders."""
         p = np.full(runs.shape[1], 1 / (self.vocabulary + 1))
+        # In a text, the context of a word is the run that ended before it, which has been looked up already.
+        apart = np.flatnonzero(np.concatenate([[True], (runs[:-1, 1:] != runs[1:, :-1]).any(axis=0)])[:len(p)])
         for size in range(1, len(runs) + 1 if self.tokens else 1):
             own, d = runs[-size:], self.discounts[size]
-            c, = self._look_up(own, 0, 1)
+            if size > 1:
+                total, one, two, more = (np.roll(x, 1) for x in context)
+                for x, found in zip((total, one, two, more), self._look_up(own[:-1, apart], 1, 5)):
+                    x[apart] = found
+            c, *context = self._look_up(own, 0, 5 if size < len(runs) else 1)
             kept = c - d[np.minimum(c, 3).astype(int)]
             if size == 1:
                 p = kept / self.single_total + self.single_left * p
             else:
-                total, one, two, more = self._look_up(own[:-1], 1, 5)
                 p = np.where(total > 0, (kept + (d[1] * one + d[2] * two + d[3] * more) * p) / np.maximum(total, 1), p)
         return p
 
@@ -391,7 +399,7 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     def run(batches):
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(1)):
+            for row, end, data, offsets in text_slices(batch.column(1), SCORE_BYTES):
                 tokens, at = _tokens(data, offsets)
                 words, where = np.unique(tokens, return_inverse=True)
                 ids, counts = model.numbers(words)
