@@ -1,8 +1,8 @@
 """Turns raw documents into a mixed, de-duplicated and encoded training corpus.
 
-Each stage reads what its predecessor kept.  All but the last return the columns of
-``documents``; the last one returns the token ids
-and each document's position in the mix, since files of a table are read back in any order.
+Each stage reads what its predecessor kept, in the columns of ``documents``.  Mixing adds each
+document's position in the mix, since files of a table are read back in any order; the last stage puts the
+documents in that order and returns their token ids.
 """
 
 from __future__ import annotations
@@ -39,16 +39,17 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sort the documents so that every stretch holds the sources by target weight."""
+    """Give every document a ``mix_position``, by which every stretch holds the sources by target weight, and sort by it."""
     ship_package(spark)
-    return mixing.mix(docs)
+    return mixing.with_position(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with the document's position in the mix and sorted by it."""
+    """Token ids of every text, in the order that mixing gave the documents."""
     ship_package(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return bpe.encode(mixing.with_position(docs), vocabulary, "mix_position").withColumnRenamed("mix_position", "position")
+    mixed = docs.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return bpe.encode(mixed, vocabulary, "mix_position").withColumnRenamed("mix_position", "position")
 
 
 STAGES = [

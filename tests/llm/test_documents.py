@@ -238,6 +238,15 @@ def test_encoded_documents_keep_their_position_in_the_mix(spark, documents, scra
     assert [r.position for r in rows] == list(range(120)) and all(r.ids for r in rows)
 
 
+def test_texts_are_encoded_in_the_order_that_mixing_gave_them(spark, documents):
+    import corpus_pipeline
+    tokenizer_file("byte_bpe_50k.tiktoken")
+    mixed = corpus_pipeline.mix_sources(spark, documents([words(i, 5) for i in range(40)], ["a" if i % 4 else "b" for i in range(40)]), "")
+    want = [r.doc_id for r in mixed.collect()][::-1]
+    turned = mixed.withColumn("mix_position", 39 - mixed.mix_position)
+    assert [(r.position, r.doc_id) for r in corpus_pipeline.encode_texts(spark, turned, "").collect()] == list(enumerate(want))
+
+
 def test_documents_without_an_id_are_mixed_and_written(spark, documents):
     docs = documents(["one", "two three", "four five six"]).selectExpr("nullif(doc_id, 1) AS doc_id", "text", "source")
     assert sorted(r.text for r in mixing.mix(docs).collect()) == ["four five six", "one", "two three"]
