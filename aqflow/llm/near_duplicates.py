@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
+from aqflow.functions.joins import dimension
 from aqflow.llm.array_files import pack, unpack
 from aqflow.llm.components import connected_components
 from aqflow.llm.text_arrays import SLICE_BYTES, mixed, range_hashes, shingles, text_slices, text_sums, word_hashes, word_spans
@@ -27,10 +29,8 @@ THRESHOLD = 0.8
 # 1 - (1 - 0.8 ** 4) ** 14: a pair at the threshold meets in some bucket with probability 0.9994.
 BANDS = 14
 BAND_ROWS = 4
-# Document frequencies are counted in this many hashed cells, and told apart above this share of all documents:
-# what fills the corpus loses weight, while a large group of copies does not hide itself by its own size.
+# Document frequencies are counted in this many hashed cells.
 CELLS = 1 << 22
-FREQUENT = 1 / 4
 
 # Buckets up to this size pair their members in a join; larger ones are compared in tiles about TILE wide.
 SMALL = 32
@@ -63,50 +63,77 @@ def _cells(keys: np.ndarray) -> np.ndarray:
 class ShingleWeights:
     """Inverse document frequencies of shingles.
 
-    The frequency of a shingle is the number of documents in its hashed cell, at least a
-    quarter of all documents.  Rarer shingles weigh alike, so only frequent cells are kept:
-    at most four times the mean number of shingles in a document, whatever the corpus size.
+    The frequency of a shingle is the number of documents in its hashed cell, so the table has
+    one size whatever the corpus.  Tasks share it as a broadcast.
     """
 
-    def __init__(self, documents: int, cells: np.ndarray, counts: np.ndarray):
-        documents = max(documents, 1)
-        self.cells = cells
-        self.logs = np.log(np.log1p(documents / np.maximum(counts, 1)))
-        self.rare = float(np.log(np.log1p(documents / max(documents * FREQUENT, 1))))
+    def __init__(self, logs: Broadcast):
+        self.logs = logs
 
     def log_weights(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Logarithm of count times inverse document frequency."""
-        out = np.full(len(keys), self.rare)
-        if len(self.cells):
-            wanted = _cells(keys)
-            at = np.minimum(np.searchsorted(self.cells, wanted), len(self.cells) - 1)
-            there = self.cells[at] == wanted
-            out[there] = self.logs[at[there]]
-        return out + np.log(counts)
+        return self.logs.value[_cells(keys)] + np.log(counts)
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """``id`` of documents that share a bucket of plain min-hashes with a smaller id: most of every group of near copies, but its first."""
+    def run(batches):
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column(1)):
+                keys = _features(data, offsets)[0]
+                text = keys >> _ID_BITS
+                starts = np.flatnonzero(np.diff(text, prepend=np.uint64(1 << 20)))
+                if not len(starts):
+                    continue
+                shingle = mixed(keys & ((np.uint64(1) << _ID_BITS) - np.uint64(1)))
+                least = np.stack([np.minimum.reduceat(shingle * turn, starts) for turn in _TURNS], axis=1)
+                ids = batch.column(0).slice(row, end - row).take(pa.array(text[starts].astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1) * BANDS, pa.int32()), pa.array(_buckets(least).ravel()))],
+                                                 ["id", "buckets"])
+
+    members = (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, buckets array<long>")
+               .select("id", F.explode("buckets").alias("bucket"))).checkpoint()
+    least = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return members.join(least, "bucket").where("id > least").select("id").distinct().checkpoint()
 
 
 def shingle_weights(docs: DataFrame) -> ShingleWeights:
-    """Count in how many of all documents the shingles of each hashed cell occur."""
+    """Count in how many documents the shingles of each hashed cell occur.
+
+    Near copies count once: otherwise a large group of them would discount what its members share,
+    while each one's few changed words weighed in full, and the group would fall apart.
+    """
     def count(batches):
-        total = np.zeros(CELLS, np.uint32)
+        total, documents = np.zeros(CELLS, np.uint32), 0
         for batch in batches:
+            documents += batch.num_rows
             for _, _, data, offsets in text_slices(batch.column(0)):
                 cells, n = np.unique(_cells(_features(data, offsets)[0]), return_counts=True)
                 total[cells] += n.astype(np.uint32)
         parts = total.reshape(_PARTS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([pack(p) for p in parts], pa.binary())], ["part", "counts"])
-
-    documents = docs.count()
-    least = max(documents * FREQUENT, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([documents] * _PARTS, pa.int64()), pa.array([pack(p) for p in parts], pa.binary())],
+                                         ["part", "documents", "counts"])
 
     def add(blocks: pa.Table) -> pa.Table:
         total = sum(unpack(b, np.uint32).astype(np.int64) for b in blocks["counts"].to_pylist())
-        frequent = np.flatnonzero(total > least)
-        return pa.table({"cell": frequent + blocks["part"][0].as_py() * (CELLS // _PARTS), "n": total[frequent]})
+        documents = sum(blocks["documents"].to_pylist())
+        logs = np.log(np.log1p(max(documents, 1) / np.maximum(total, 1))).astype(np.float32)
+        return pa.table({"part": blocks["part"][:1], "logs": pa.array([logs.tobytes()], pa.binary())})
+
+    own = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(dimension(_copies(docs)), "id", "left_anti")
+    # As many rows as there are parts, of one size.
+    rows = own.select("text").mapInArrow(count, "part int, documents long, counts binary").groupBy("part").applyInArrow(add, "part int, logs binary").collect()
+    logs = np.zeros((_PARTS, CELLS // _PARTS), np.float32)
+    for r in rows:
+        logs[r["part"]] = np.frombuffer(r["logs"], np.float32)
+    return ShingleWeights(docs.sparkSession.sparkContext.broadcast(logs.ravel()))
 
-    rows = (docs.select("text").mapInArrow(count, "part int, counts binary")
-            .groupBy("part").applyInArrow(add, "cell long, n long").toPandas().sort_values("cell"))
-    return ShingleWeights(documents, rows["cell"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
+
+def _buckets(drawn: np.ndarray) -> np.ndarray:
+    """The bucket of each text in every band of its drawn places."""
+    places = np.arange(0, drawn.size, BAND_ROWS)
+    buckets = range_hashes(drawn.ravel(), places, places + BAND_ROWS).reshape(-1, BANDS)
+    return mixed(buckets + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _signature(keys: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,9 +154,7 @@ def _signature(keys: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, n
         hits = np.flatnonzero(rank == np.repeat(np.minimum.reduceat(rank, starts), sizes))
         best = hits[np.searchsorted(hits, starts)]
         drawn[:, i] = mixed(shingle[best] + level[best].astype(np.int64).astype(np.uint64))
-    places = np.arange(0, drawn.size, BAND_ROWS)
-    buckets = range_hashes(drawn.ravel(), places, places + BAND_ROWS).reshape(-1, BANDS)
-    return text[starts].astype(np.int64), mixed(buckets + np.arange(BANDS, dtype=np.uint64)).view(np.int64), drawn.astype(np.uint16)
+    return text[starts].astype(np.int64), _buckets(drawn), drawn.astype(np.uint16)
 
 
 def signatures(docs: DataFrame, weights: ShingleWeights) -> DataFrame:

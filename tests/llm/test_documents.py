@@ -213,6 +213,15 @@ def test_near_copies_share_a_class(documents, monkeypatch):
     assert found == dict(enumerate(want))
 
 
+def test_words_that_many_documents_share_make_no_near_copies(documents):
+    notice = words(7, 80)
+    # A fifth of the long texts end with the notice; two short ones hold little else, and two others little but text of their own.
+    texts = [f"{words(100 + i, 300)} {notice if i % 5 == 0 else ''}" for i in range(300)]
+    texts += [f"{words(900, 8)} {notice}", f"{words(901, 8)} {notice}", f"{words(902, 8)} {words(8, 80)}", f"{words(903, 8)} {words(8, 80)}"]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(texts)).collect()}
+    assert found == {i: 302 if i == 303 else i for i in range(304)}
+
+
 def test_each_source_stays_within_a_block_of_its_share(documents):
     slots = mixing.slots_per_period({"a": 5, "b": 3, "c": 0.2}, 100)
     plan = mixing.schedule(slots)
