@@ -102,6 +102,27 @@ def test_load_folder_then_rerun_appends_nothing(spark, export_dir, scratch_dir):
     assert spark.sql("SELECT count(*) AS n FROM t_measurements").first()["n"] == 5 and len(views) == 3
 
 
+def test_files_with_different_header_rows_share_scans(spark, scratch_dir):
+    # Every file has its columns in another order, and some lack an optional one or have it in another case.
+    for i in range(24):
+        names = HEAD[i % 7:] + HEAD[:i % 7] + ["RH (%)", "rh (%)", "WS (m/s)"][i % 3:i % 3 + 1]
+        frame = pd.DataFrame([[f"{n} of {i}" for n in names]], columns=names)
+        if i % 2:
+            frame.to_csv(os.path.join(scratch_dir, f"{i}.csv"), index=False)
+        else:
+            pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), os.path.join(scratch_dir, f"{i}.parquet"))
+    rows, files = scan_exports(spark, scratch_dir)
+    assert files.count() == 24
+    # Two Parquet scans, one for each spelling of a header, and the stored CSV cells with the tables of files and blocks.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") + plan.count("LogicalRDD") <= 6
+    found = {r.source_file.split(".")[0]: r for r in rows.collect()}
+    for i in range(24):
+        r = found[str(i)]
+        assert (r.row_no, r.ts_text, r.pm25_text, r.ozone_text) == (0, f"Timestamp of {i}", f"{HEAD[1]} of {i}", f"{HEAD[6]} of {i}")
+        assert (r.rh_text, r.ws_text) == (f"RH (%) of {i}" if i % 3 == 0 else None, f"WS (m/s) of {i}" if i % 3 == 2 else None)
+
+
 def test_files_keep_their_header_rows(spark, export_dir):
     files = {r.source_file.split("_")[5]: r.headers for r in scan_exports(spark, export_dir)[1].collect()}
     assert files["101"][:3] == ["PM10 (µg/m³)", "Timestamp", "PM2.5 (µg/m³)"] and files["101"][-1] == "Extra"
