@@ -48,3 +48,18 @@ def test_search_results_are_written_as_one_csv_file_in_time_order(spark, scratch
 def test_union_keeps_repeats_and_fills_absent_columns(spark):
     both = union_exports([spark.createDataFrame([(1, "a")], "x int, y string"), spark.createDataFrame([(1,), (1,)], "x int")])
     assert sorted(map(tuple, both.collect()), key=str) == [(1, "a"), (1, None), (1, None)]
+
+
+def test_a_csv_export_is_sorted_in_parts_and_written_in_time_order(spark, scratch_dir):
+    from aqflow.sources.csv_export import sorted_parts, write_single_csv
+    rows = spark.range(5000, numPartitions=6).selectExpr("timestamp_ntz'2025-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, (id * 7919) % 5000) AS ts", "id / 2 AS value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = sorted_parts(rows).groupBy(F.spark_partition_id()).count().collect()
+        path = write_single_csv(rows, scratch_dir, "parts.csv", "pm25")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 2500
+    with open(path.removeprefix("file:")) as f:
+        header, *lines = f.read().splitlines()
+    assert header == "ts,pm25" and len(lines) == 5000 and lines == sorted(lines)
