@@ -45,6 +45,27 @@ def file_table(files: DataFrame, registry: DataFrame,
                         headers_accepted(F.col("headers")).alias("accepted"), *present)
 
 
+def timed_rows(rows: DataFrame, files: DataFrame, registry: DataFrame,
+               locale: config.Locale = config.Locale(), ignore_copy_mark: bool = False) -> DataFrame:
+    """Rows of accepted files that have a valid time, tagged with site and station name; measures are still text.
+
+    The text of a measure is NULL where the file lacks its exact header.
+    """
+    info = file_table(files, registry, locale, ignore_copy_mark).where(F.col("accepted"))
+    joined = rows.join(dimension(info), "source_file", "inner")
+    texts = [F.when(F.col(f"_has_{m}"), F.col(f"{m}_text")).alias(f"{m}_text") for m in config.MEASURES]
+    return (joined.select("source_file", "row_no", "site_token", "station_name", parse_reading_time(F.col("ts_text")).alias("ts"), *texts)
+            .where(F.col("ts").isNotNull()))
+
+
+def with_measures(timed: DataFrame, clamp_ranges: dict[str, tuple[float, float]] = config.CLAMP_RANGES) -> DataFrame:
+    """``timed`` with the text of each measure parsed and clamped."""
+    others = [c for c in timed.columns if c not in {f"{m}_text" for m in config.MEASURES}]
+    parsed = timed.select(*others, *[parse_number(F.col(f"{m}_text")).alias(m) for m in config.MEASURES])
+    # Clamping in a second projection reuses each parsed value instead of parsing it again per comparison.
+    return parsed.select(*others, *[clamp(F.col(m), *clamp_ranges[m]).alias(m) if m in clamp_ranges else F.col(m) for m in config.MEASURES])
+
+
 def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
                      locale: config.Locale = config.Locale(),
                      clamp_ranges: dict[str, tuple[float, float]] = config.CLAMP_RANGES,
@@ -56,16 +77,7 @@ def cleaned_readings(rows: DataFrame, files: DataFrame, registry: DataFrame,
     measure is its text parsed as a plain decimal number; anything else is NULL,
     as is a measure whose exact header the file lacks.  Repeated rows stay.
     """
-    info = file_table(files, registry, locale, ignore_copy_mark).where(F.col("accepted"))
-    joined = rows.join(dimension(info), "source_file", "inner")
-    parsed = joined.select(
-        "source_file", "row_no", "site_token", "station_name", parse_reading_time(F.col("ts_text")).alias("ts"),
-        *[F.when(F.col(f"_has_{m}"), parse_number(F.col(f"{m}_text"))).alias(m) for m in config.MEASURES])
-    # Clamping in a second projection reuses each parsed value instead of parsing it again per comparison.
-    clamped = [clamp(F.col(m), *clamp_ranges[m]).alias(m) if m in clamp_ranges else F.col(m)
-               for m in config.MEASURES]
-    return (parsed.where(F.col("ts").isNotNull())
-            .select("source_file", "row_no", "site_token", "station_name", "ts", *clamped))
+    return with_measures(timed_rows(rows, files, registry, locale, ignore_copy_mark), clamp_ranges)
 
 
 def _row_flags(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow import config
+from aqflow.functions.columns import month_key
 from aqflow.functions.joins import dimension
 from aqflow.operators import cleaning, insights, stations, summary
 from aqflow.sources.tables import spread
-from aqflow.sources.warehouse import Warehouse
+from aqflow.sources.warehouse import Warehouse, clustered
 
 STEPS: tuple[str, ...] = ("stations", "batch", "readings", "daily_summary", "insights", "audit", "quarantine")
 DONE = "done"
@@ -91,15 +92,27 @@ def new_load_id() -> str:
 
 
 def first_reading_per_key(readings: DataFrame, order_cols: tuple[str, ...] = ("source_file", "row_no")) -> DataFrame:
-    """One row per (station_id, ts): the one with the smallest ``order_cols``.
+    """One row per (month, station_id, ts): the one with the smallest ``order_cols``.
 
-    ``min`` over a struct led by the order columns is combined map-side, so a
-    key repeated many times is reduced before the shuffle instead of being
-    sorted in one task as a ``row_number`` window would.
+    ``readings`` are clustered by these columns, so the rows come out in the order in which they are stored
+    and are shuffled once.  ``min`` over a struct led by the order columns keeps one row at a
+    time, however often a key is repeated.
     """
     row = F.struct(*[F.col(c) for c in order_cols], *[F.col(m) for m in config.MEASURES])
-    first = readings.groupBy("station_id", "ts").agg(F.min(row).alias("_r"))
-    return first.select("station_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in config.MEASURES], F.col("_r.source_file").alias("source_file"))
+    first = readings.groupBy("month", "station_id", "ts").agg(F.min(row).alias("_r"))
+    return first.select("month", "station_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in config.MEASURES], F.col("_r.source_file").alias("source_file"))
+
+
+def not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch``, one per key, whose key ``stored`` lacks, clustered for writing.
+
+    Both sides go through one shuffle; a join would need another to bring its result in order.
+    """
+    key = ["month", "station_id", "ts"]
+    new = batch.select(*key, F.struct(*config.MEASURES).alias("_new"), F.lit(False).alias("_stored"))
+    both = clustered(new.unionByName(stored.select(*key, F.lit(True).alias("_stored")), allowMissingColumns=True), "ts")
+    found = both.groupBy(*key).agg(F.max("_new").alias("_new"), F.bool_or("_stored").alias("_stored"))
+    return found.where(~F.col("_stored")).select(*key, "_new.*")
 
 
 def station_candidates(files: DataFrame, registry: DataFrame, locale: config.Locale = config.Locale(),
@@ -148,11 +161,12 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         ran.append("stations")
 
     if step("batch"):
-        cleaned = cleaning.cleaned_readings(rows, files, registry, locale)
+        timed = cleaning.timed_rows(rows, files, registry, locale)
         if "arrived_at" in order_cols:
-            cleaned = cleaned.join(files.select("source_file", "arrived_at"), "source_file", "inner")
-        ids = dimension(wh.station_keys())
-        wh.write_batch(first_reading_per_key(cleaned.join(ids, "station_name", "inner"), order_cols), load_id)
+            timed = timed.join(dimension(files.select("source_file", "arrived_at")), "source_file", "inner")
+        timed = timed.join(dimension(wh.station_keys()), "station_name", "inner").withColumn("month", month_key("ts"))
+        # Clustering samples its input first, so the measures are parsed after it.
+        wh.write_batch(first_reading_per_key(cleaning.with_measures(clustered(timed, "ts")), order_cols), load_id)
         wh.mark_done(load_id, "batch")
         ran.append("batch")
 
@@ -160,8 +174,7 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         batch = wh.batch(load_id)
         months = months_of(batch)
         if step("readings"):
-            stored = wh.readings(exclude_load=load_id, months=months).select("station_id", "ts", "month")
-            wh.write_readings(batch.join(stored, ["station_id", "ts", "month"], "left_anti"), load_id)
+            wh.write_readings(not_stored(batch, wh.readings(exclude_load=load_id, months=months)), load_id)
             wh.mark_done(load_id, "readings")
             ran.append("readings")
         if step("daily_summary"):

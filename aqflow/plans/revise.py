@@ -16,34 +16,36 @@ from aqflow.functions.columns import month_key
 from aqflow.functions.joins import dimension
 from aqflow.operators import cleaning, stations, summary
 from aqflow.plans.load import months_of, new_load_id, station_candidates
-from aqflow.sources.warehouse import Warehouse
+from aqflow.sources.warehouse import Warehouse, clustered
 
-STEPS = ("stations", "batch", "changes", "readings", "daily_summary")
-_KEY = ["station_id", "ts", "month"]
+STEPS = ("stations", "readings", "daily_summary")
 
 
-def newest_deliveries(cleaned: DataFrame, files: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per (station_id, ts): the delivery with the greatest (arrived_at, source_file, row_no).
+def corrected_readings(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """All readings of ``stored`` and ``deliveries`` with the newest delivery of each in place of the stored one.
 
-    ``keys`` maps ``station_name`` to ``station_id``.
+    The delivery with the greatest (arrived_at, source_file, row_no) counts; its ``source_file`` is null where there
+    is none.  ``revised`` and ``added`` tell whether it changed a stored reading or is new.  One shuffle brings both sides
+    together in the order in which they are stored.
     """
-    arrived = cleaned.join(dimension(files.select("source_file", "arrived_at")), "source_file").join(dimension(keys), "station_name")
-    newest = arrived.groupBy("station_id", "ts").agg(F.max(F.struct("arrived_at", "source_file", "row_no", *config.MEASURES)).alias("newest"))
-    return newest.select("station_id", "ts", *[F.col(f"newest.{m}").alias(m) for m in config.MEASURES], "newest.source_file")
-
-
-def _changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Deliveries that are not stored or stored with other values, with ``added`` telling which."""
-    old = stored.select(*_KEY, F.struct(*config.MEASURES).alias("old"))
-    same = F.col("old").eqNullSafe(F.struct(*config.MEASURES))
-    return (deliveries.join(old, _KEY, "left").where(F.col("old").isNull() | ~same)
-            .select(*_KEY, *config.MEASURES, F.col("old").isNull().alias("added")))
+    key = ["month", "station_id", "ts"]
+    new = deliveries.select(month_key("ts").alias("month"), *key[1:], F.struct("arrived_at", "source_file", "row_no", *config.MEASURES).alias("new"))
+    old = stored.select(*key, F.struct("inserted_at", *config.MEASURES).alias("old"))
+    both = clustered(new.unionByName(old, allowMissingColumns=True), "ts").groupBy(*key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    delivered, known = F.col("new").isNotNull(), F.col("old").isNotNull()
+    values = lambda side: F.struct(*[F.col(f"{side}.{m}") for m in config.MEASURES])
+    marked = both.select("*", (delivered & known & ~values("new").eqNullSafe(values("old"))).alias("revised"), (~known).alias("added"))
+    return marked.select(
+        *key, *[F.when(delivered, F.col(f"new.{m}")).otherwise(F.col(f"old.{m}")).alias(m) for m in config.MEASURES],
+        F.when(F.col("revised") | F.col("added"), F.current_timestamp()).otherwise(F.col("old.inserted_at")).alias("inserted_at"),
+        "new.source_file", "revised", "added")
 
 
 def rewrite_days(wh: Warehouse, days: DataFrame, months: list[str], load_id: str) -> None:
     """Build the summaries of ``days(station_id, summary_date)`` anew; days left without readings lose theirs."""
     readings = wh.readings(months=months).withColumn("summary_date", F.to_date("ts"))
-    fresh = summary.daily_summary(readings.join(days, ["station_id", "summary_date"], "left_semi"))
+    # Used three times below, and far smaller than the readings.
+    fresh = summary.daily_summary(readings.join(days, ["station_id", "summary_date"], "left_semi")).checkpoint()
     stored = wh.daily_summary(months=months).select(*summary.DAILY_COLUMNS)
     touched = stored.join(days, ["station_id", "summary_date"], "left_semi")
     differing = fresh.exceptAll(touched).unionByName(touched.exceptAll(fresh))
@@ -68,29 +70,25 @@ def apply_revisions(spark: SparkSession, wh: Warehouse, rows: DataFrame, files:
     if "stations" not in done:
         wh.add_stations(stations.register_stations(station_candidates(files, registry, locale, ignore_copy_mark=True), wh.all_stations()), load_id)
         wh.mark_done(load_id, "stations")
-    if "batch" not in done:
-        cleaned = cleaning.cleaned_readings(rows, files, registry, locale, ignore_copy_mark=True)
-        wh.write_batch(newest_deliveries(cleaned, files, wh.station_keys()), load_id)
-        wh.mark_done(load_id, "batch")
-    batch = wh.batch(load_id)
-    months = months_of(batch)
-    if "changes" not in done:
-        wh.write_changes(_changes(batch, wh.readings(months=months)), load_id)
-        wh.mark_done(load_id, "changes")
-    changes = wh.changes(load_id)
     if "readings" not in done:
-        changed = months_of(changes)
-        stored = wh.readings(months=changed).join(changes.select(*_KEY), _KEY, "left_anti")
-        wh.replace_months("readings", stored.unionByName(changes.withColumn("inserted_at", F.current_timestamp()), allowMissingColumns=True), load_id, changed)
+        # A stopped run starts this step again, because other loads may have added readings since; once its months are in place, it is done.
+        if load_id not in wh.corrections():
+            cleaned = cleaning.cleaned_readings(rows, files, registry, locale, ignore_copy_mark=True)
+            deliveries = cleaned.join(dimension(files.select("source_file", "arrived_at")), "source_file").join(dimension(wh.station_keys()), "station_name")
+            months = months_of(deliveries.select(month_key("ts").alias("month")))
+            wh.write_changes(corrected_readings(deliveries, wh.readings(months=months)), load_id)
+            changes = wh.changes(load_id)
+            wh.write_batch(changes.where("source_file IS NOT NULL"), load_id)
+            changed = months_of(changes.where("revised OR added"))
+            wh.replace_months("readings", changes.where(F.col("month").isin(changed)), load_id, changed, in_order=True)
         wh.mark_done(load_id, "readings")
-    days = batch.select("station_id", F.to_date("ts").alias("summary_date")).distinct()
+    days = (wh.changes(load_id).where("source_file IS NOT NULL").groupBy("station_id", F.to_date("ts").alias("summary_date"))
+            .agg(F.count_if("revised").alias("revised"), F.count_if("added").alias("added")))
+    months = months_of(wh.changes(load_id))
     if "daily_summary" not in done:
-        rewrite_days(wh, days, months, load_id)
+        rewrite_days(wh, days.select("station_id", "summary_date"), months, load_id)
         wh.mark_done(load_id, "daily_summary")
         wh.mark_done(load_id, "done")
-    counts = changes.groupBy("station_id", F.to_date("ts").alias("summary_date")).agg(
-        F.count_if(~F.col("added")).alias("revised"), F.count_if("added").alias("added"))
-    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
-    return (wh.daily_summary(months=months).join(days, ["station_id", "summary_date"], "left_semi")
-            .join(counts, ["station_id", "summary_date"], "left").join(wh.stations().select("station_id", "station_name"), "station_id")
-            .select("station_name", *summary.DAILY_COLUMNS[1:], count("revised"), count("added")))
+    return (wh.daily_summary(months=months).join(days, ["station_id", "summary_date"])
+            .join(wh.stations().select("station_id", "station_name"), "station_id")
+            .select("station_name", *summary.DAILY_COLUMNS[1:], "revised", "added"))

@@ -16,7 +16,7 @@ from aqflow.functions.joins import dimension
 from aqflow.operators import cleaning, summary
 from aqflow.operators.stations import COPY_MARK, file_stem
 from aqflow.plans.load import first_reading_per_key, months_of, new_load_id
-from aqflow.sources.warehouse import Warehouse
+from aqflow.sources.warehouse import Warehouse, clustered
 
 STEPS = ("files", "taken", "batch", "readings", "daily_summary")
 _KEY = ["station_id", "ts", "month"]
@@ -70,7 +70,7 @@ def withdraw_exports(spark: SparkSession, wh: Warehouse, rows: DataFrame, files:
         cleaned = cleaning.cleaned_readings(wh.without_withdrawn(rows), wh.without_withdrawn(files), registry, locale)
         # Whole days, because a load summarises all that its files say of a day.
         own = cleaned.join(dimension(wh.station_keys()), "station_name").withColumn("summary_date", F.to_date("ts")).join(days, _DAY, "left_semi")
-        wh.write_batch(first_reading_per_key(own), load_id)
+        wh.write_batch(first_reading_per_key(clustered(own.withColumn("month", month_key("ts")), "ts")), load_id)
         wh.mark_done(load_id, "batch")
     batch = wh.batch(load_id)
     gone = taken.where("appended")
