@@ -15,7 +15,7 @@ from aqflow.functions.joins import dimension
 from aqflow.operators.stations import UNKNOWN_SITE
 from aqflow.plans.load import months_of, new_load_id
 from aqflow.plans.revise import rewrite_days
-from aqflow.sources.warehouse import READINGS_SCHEMA, Warehouse
+from aqflow.sources.warehouse import READINGS_SCHEMA, SEED_LOAD, Warehouse, clustered
 
 _COLUMNS = tuple(f.name for f in READINGS_SCHEMA.fields)
 
@@ -53,9 +53,12 @@ def merge_split_stations(wh: Warehouse, load_id: str | None = None) -> DataFrame
     moves = wh.moves(load_id)
     months = months_of(moves)
     if "readings" not in wh.done_steps(load_id):
-        others = wh.readings(months=months).join(dimension(groups.select("station_id")), "station_id", "left_anti").select(*_COLUMNS)
+        others = wh.readings(months=months).join(dimension(groups.select("station_id")), "station_id", "left_anti")
+        # Loads have written their readings in order; only those stored before the first load need a shuffle.
+        loaded = others.where(F.col("load_id") != SEED_LOAD).select(*_COLUMNS)
+        adopted = clustered(others.where(F.col("load_id") == SEED_LOAD).select("month", *_COLUMNS), "ts").select(*_COLUMNS)
         merged = moves.select(F.col("kept_id").alias("station_id"), *_COLUMNS[1:])
-        wh.replace_months("readings", others.unionByName(merged), load_id, months)
+        wh.replace_months("readings", loaded.unionByName(adopted).unionByName(merged), load_id, months, in_order=True)
         wh.mark_done(load_id, "readings")
     if "daily_summary" not in wh.done_steps(load_id):
         summaries = wh.daily_summary().join(dimension(gone.select("station_id")), "station_id", "left_semi").select("station_id", "summary_date")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from aqflow import config
 from aqflow.functions.columns import month_key
 from aqflow.plans.load import not_stored
+from aqflow.plans.merge import merge_split_stations
 from aqflow.plans.revise import corrected_readings
+from aqflow.sources.warehouse import Warehouse, clustered
 from helpers import readings, ts
 
 
@@ -36,3 +38,22 @@ def test_a_load_looks_up_stored_keys_in_the_shuffle_that_orders_its_rows(spark):
     new = not_stored(batch, month([{"ts": "2024-01-01 00:00:00", "pm25": 7.0}] * 2 + [{"ts": "2024-01-02 00:00:00"}]))
     assert {(r.station_id, r.ts, r.pm25, r.no2) for r in new.collect()} == {(1, ts("2024-02-01 00:00:00"), None, None), (2, ts("2024-01-01 00:00:00"), None, 5.0)}
     assert set(config.MEASURES) <= set(new.columns) and shuffles(new) == 1
+
+
+def test_merging_stations_leaves_loaded_readings_in_their_order(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir + "/wh")
+    wh.init()
+    wh.add_stations(spark.createDataFrame([(1, "A", "site_1"), (2, "B", "site_1"), (3, "C", "site_3")], "station_id long, station_name string, source_site string")
+                    .selectExpr("*", "'x' AS city", "'y' AS state", "current_timestamp() AS created_at"), "L")
+    rows = readings(spark, [{"station_id": i, "ts": f"2024-01-01 0{i}:00:00", "pm25": float(i)} for i in (1, 2, 3)]).withColumn("month", month_key("ts"))
+    wh.write_readings(clustered(rows, "ts"), "L")
+    replaced = {}
+    replace = Warehouse.replace_months
+
+    def noted(self, table, df, *args, **kw):
+        replaced[table] = kw.get("in_order", False)
+        replace(self, table, df, *args, **kw)
+    monkeypatch.setattr(Warehouse, "replace_months", noted)
+    merge_split_stations(wh)
+    assert replaced["readings"]
+    assert {(r.station_id, r.pm25) for r in wh.readings().collect()} == {(1, 1.0), (1, 2.0), (3, 3.0)}
