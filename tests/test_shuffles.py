@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from aqflow import config
 from aqflow.functions.columns import month_key
-from aqflow.plans.load import not_stored
+from aqflow.operators.cleaning import with_measures
+from aqflow.plans.load import first_reading_per_key, not_stored
 from aqflow.plans.merge import merge_split_stations
 from aqflow.plans.revise import corrected_readings
 from aqflow.sources.warehouse import Warehouse, clustered
@@ -57,3 +58,13 @@ def test_merging_stations_leaves_loaded_readings_in_their_order(spark, scratch_d
     merge_split_stations(wh)
     assert replaced["readings"]
     assert {(r.station_id, r.pm25) for r in wh.readings().collect()} == {(1, 1.0), (1, 2.0), (3, 3.0)}
+
+
+def test_a_batch_keeps_the_first_copy_of_a_reading_after_one_shuffle(spark):
+    texts = [f"{m}_text" for m in config.MEASURES]
+    rows = spark.createDataFrame([("b.csv", 1, 1, "5"), ("a.csv", 2, 1, "7.5"), ("a.csv", 3, 1, "9"), ("c.csv", 1, 2, "x")], "source_file string, row_no long, station_id long, t string")
+    rows = rows.withColumn("ts", F.make_timestamp_ntz(F.lit(2024), "station_id", F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+    timed = rows.select("source_file", "row_no", "station_id", "ts", month_key("ts").alias("month"), *[F.col("t").alias(t) for t in texts])
+    first = first_reading_per_key(with_measures(clustered(timed, "ts")))
+    assert {(r.station_id, r.pm25, r.source_file) for r in first.collect()} == {(1, 7.5, "a.csv"), (2, None, "c.csv")}
+    assert shuffles(first) == 1
