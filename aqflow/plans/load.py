@@ -17,9 +17,9 @@ A new load over the same input appends nothing, because every key it
 would add is already stored.
 
 Scale: the batch is written once (cutting the lineage of the clean and
-de-duplicate stage) and read by the later steps.  The anti-joins against
-stored rows are restricted to the months the batch touches, which prunes
-month partitions of the stored tables.
+de-duplicate stage) and read by the later steps.  Its rows are shuffled
+once, together with the stored keys of the months it touches, so that new
+readings are written from it as they lie.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from aqflow.functions.columns import month_key
 from aqflow.functions.joins import dimension
 from aqflow.operators import cleaning, insights, stations, summary
 from aqflow.sources.tables import spread
-from aqflow.sources.warehouse import Warehouse, clustered
+from aqflow.sources.warehouse import PART, Warehouse, clustered, in_day_parts
 
 STEPS: tuple[str, ...] = ("stations", "batch", "readings", "daily_summary", "insights", "audit", "quarantine")
 DONE = "done"
@@ -96,11 +96,14 @@ def first_reading_per_key(readings: DataFrame, order_cols: tuple[str, ...] = ("s
 
     ``readings`` are clustered by these columns, so the rows come out in the order in which they are stored
     and are shuffled once.  ``min`` over a struct led by the order columns keeps one row at a
-    time, however often a key is repeated.
+    time, however often a key is repeated.  Rows marked as ``stored`` only tell that their key is stored.
     """
+    stored = F.col("stored") if "stored" in readings.columns else F.lit(None).cast("boolean")
     row = F.struct(*[F.col(c) for c in order_cols], *[F.col(m) for m in config.MEASURES])
-    first = readings.groupBy("month", "station_id", "ts").agg(F.min(row).alias("_r"))
-    return first.select("month", "station_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in config.MEASURES], F.col("_r.source_file").alias("source_file"))
+    first = (readings.groupBy("month", "station_id", "ts", *[c for c in readings.columns if c == PART])
+             .agg(F.min(F.when(stored, None).otherwise(row)).alias("_r"), F.bool_or(stored).alias("stored")))
+    return (first.where(F.col("_r").isNotNull())
+            .select("month", "station_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in config.MEASURES], F.col("_r.source_file").alias("source_file"), "stored"))
 
 
 def not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -165,16 +168,27 @@ def run_load(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, files:
         if "arrived_at" in order_cols:
             timed = timed.join(dimension(files.select("source_file", "arrived_at")), "source_file", "inner")
         timed = timed.join(dimension(wh.station_keys()), "station_name", "inner").withColumn("month", month_key("ts"))
-        # Clustering samples its input first, so the measures are parsed after it.
-        wh.write_batch(first_reading_per_key(cleaning.with_measures(clustered(timed, "ts")), order_cols), load_id)
+        days = (timed.groupBy(F.unix_date(F.to_date("ts")).alias("day")).count()
+                .withColumn("month", month_key(F.date_from_unix_date("day"))).collect())
+        months = sorted({d["month"] for d in days})
+        if step("readings"):
+            # Stored keys take part in the shuffle of the batch, so that its new readings need no other.
+            stored = wh.readings(exclude_load=load_id, months=months).select("month", "station_id", "ts", F.lit(True).alias("stored"))
+            timed = timed.withColumn("stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+        parts = in_day_parts(timed, "ts", days) if days else timed
+        wh.write_batch(first_reading_per_key(cleaning.with_measures(parts), order_cols), load_id)
         wh.mark_done(load_id, "batch")
         ran.append("batch")
 
     if any(step(s) for s in ("readings", "daily_summary", "insights")):
         batch = wh.batch(load_id)
-        months = months_of(batch)
+        if "batch" not in ran:
+            months = months_of(batch)
         if step("readings"):
-            wh.write_readings(not_stored(batch, wh.readings(exclude_load=load_id, months=months)), load_id)
+            # Other loads may have stored keys since a batch was written by an earlier run.
+            new = (batch.where(~F.col("stored")).sortWithinPartitions("month", "station_id", "ts") if "batch" in ran
+                   else not_stored(batch, wh.readings(exclude_load=load_id, months=months)))
+            wh.write_readings(new, load_id)
             wh.mark_done(load_id, "readings")
             ran.append("readings")
         if step("daily_summary"):

@@ -1,6 +1,6 @@
 """Continuous load of export rows as their files land.
 
-The landed rows are a file stream.  Each micro-batch is loaded as its own
+The landed files are a stream.  Each micro-batch is loaded as its own
 load (``<prefix><batch id>``) through the same steps as a batch load, so a
 micro-batch that Spark replays after a failure overwrites exactly its own
 partial output: with Spark's offset and commit log in the checkpoint folder,
@@ -22,6 +22,9 @@ not registered yet registers it then.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +75,16 @@ def with_waiting_rows(warehouse: Warehouse, rows: DataFrame, files: DataFrame, l
     return rows.unionByName(others("waiting", EXPORT_ROWS_SCHEMA).join(released, "source_file", "left_semi"))
 
 
+def rows_of_files(names: DataFrame) -> DataFrame:
+    """The export rows of the files that ``names`` has under ``path``, as Spark's file metadata writes it."""
+    paths = [unquote(r["path"]) for r in names.where("path IS NOT NULL").distinct().collect()]
+    if not paths:
+        return names.sparkSession.createDataFrame([], EXPORT_ROWS_SCHEMA)
+    # The reader takes paths for patterns.
+    literal = [re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in sorted(paths)]
+    return names.sparkSession.read.schema(EXPORT_ROWS_SCHEMA).parquet(*literal).select(*EXPORT_ROWS_SCHEMA.names)
+
+
 def start_stream_ingest(spark: SparkSession, landing_dir: str, manifest_dir: str, registry: DataFrame,
                         warehouse: Warehouse, checkpoint_dir: str, *, prefix: str = "stream-",
                         max_files_per_trigger: int = 16, available_now: bool = True,
@@ -81,20 +94,20 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, manifest_dir: str
     ``available_now`` processes what has landed and stops (restart later to
     continue); otherwise the query keeps running with ``processing_time``.
     """
-    rows = (spark.readStream.schema(EXPORT_ROWS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir)
-            .select(*[f.name for f in EXPORT_ROWS_SCHEMA.fields], F.lit(True).alias("is_row")))
-    listed = spark.readStream.schema(_FILE_NAME).parquet(manifest_dir).withColumn("is_row", F.lit(False))
+    # Every pass over a micro-batch reads all its columns, so it only names the files that landed.
+    landed_in = (spark.readStream.schema(EXPORT_ROWS_SCHEMA)
+                 .option("maxFilesPerTrigger", max_files_per_trigger)
+                 .parquet(landing_dir).select(F.col("_metadata.file_path").alias("path")))
+    listed = spark.readStream.schema(_FILE_NAME).parquet(manifest_dir).select(F.lit(None).cast("string").alias("path"))
 
     def load_micro_batch(batch: DataFrame, batch_id: int) -> None:
         session, load_id = batch.sparkSession, f"{prefix}{batch_id:012d}"
         files = session.read.schema(FILES_SCHEMA).parquet(manifest_dir)
         warehouse.mark_done(load_id, STREAMED)
-        landed = with_waiting_rows(warehouse, batch.where("is_row").drop("is_row"), files, load_id)
+        landed = with_waiting_rows(warehouse, rows_of_files(batch), files, load_id)
         run_load(session, warehouse, landed, files, registry, load_id=load_id, steps=STREAM_STEPS, order_cols=ARRIVAL_ORDER)
 
-    writer = (rows.unionByName(listed, allowMissingColumns=True).writeStream
+    writer = (landed_in.unionByName(listed).writeStream
               .foreachBatch(load_micro_batch).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")

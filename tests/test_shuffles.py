@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from aqflow import config
 from aqflow.functions.columns import month_key
 from aqflow.operators.cleaning import with_measures
-from aqflow.plans.load import first_reading_per_key, not_stored
+from aqflow.plans.load import first_reading_per_key, not_stored, run_load
 from aqflow.plans.merge import merge_split_stations
 from aqflow.plans.revise import corrected_readings
-from aqflow.sources.warehouse import Warehouse, clustered
+from aqflow.sources.exports import FILES_SCHEMA
+from aqflow.sources.warehouse import Warehouse, clustered, in_day_parts
 from helpers import readings, ts
 
 
@@ -68,3 +69,30 @@ def test_a_batch_keeps_the_first_copy_of_a_reading_after_one_shuffle(spark):
     first = first_reading_per_key(with_measures(clustered(timed, "ts")))
     assert {(r.station_id, r.pm25, r.source_file) for r in first.collect()} == {(1, 7.5, "a.csv"), (2, None, "c.csv")}
     assert shuffles(first) == 1
+
+
+def test_a_load_writes_new_readings_without_another_shuffle(spark, scratch_dir, monkeypatch):
+    files = spark.createDataFrame([("site_1_A.csv", "csv", None, 10, [config.TIMESTAMP_HEADER, *config.HEADER_OF.values()])], FILES_SCHEMA)
+    registry = spark.createDataFrame([], "site_token string, display_name string, city string, state string")
+    wh = Warehouse(spark, scratch_dir + "/wh")
+
+    def load(load_id, *days):
+        rows = spark.createDataFrame([("site_1_A.csv", i, f"2024-{d} 00:00:00", str(i)) for i, d in enumerate(days)], "source_file string, row_no long, ts_text string, pm25_text string")
+        others = {f"{m}_text": F.lit(None).cast("string") for m in config.MEASURES if m != "pm25"}
+        return {(r.ts.month, r.ts.day, r.pm25) for r in run_load(spark, wh, rows.withColumns(others), files, registry, load_id).appended_readings().collect()}
+
+    def again(*_):
+        raise AssertionError("the batch was shuffled again")
+    monkeypatch.setattr("aqflow.plans.load.not_stored", again)
+    assert load("L1", "01-01", "01-02", "01-01") == {(1, 1, 0.0), (1, 2, 1.0)}
+    assert load("L2", "02-01", "01-02", "01-03") == {(2, 1, 0.0), (1, 3, 2.0)}
+    assert {r.stored for r in wh.batch("L2").collect()} == {True, False} and wh.batch("L2").count() == 3
+
+
+def test_parts_are_even_though_one_day_has_most_rows(spark):
+    rows = spark.range(100_000).selectExpr("id % 7 AS station_id", "timestamp_ntz'2024-01-01' + make_dt_interval(if(id % 10 = 0, id % 300, 5), 0, 0, id % 50000) AS ts").withColumn("month", month_key("ts"))
+    days = rows.groupBy(F.unix_date(F.to_date("ts")).alias("day")).count().collect()
+    parts = in_day_parts(rows, "ts", days).withColumn("at", F.spark_partition_id())
+    sizes = [r["count"] for r in parts.groupBy("at").count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+    assert parts.groupBy("station_id", "ts").agg(F.count_distinct("at").alias("n")).where("n > 1").isEmpty()

@@ -100,6 +100,20 @@ def test_rows_wait_for_their_manifest_row(spark, scratch_dir):
     assert unfinished_loads(wh) == []
 
 
+def test_landed_files_are_read_whatever_their_names(spark, scratch_dir):
+    landing, manifest, ck = (os.path.join(scratch_dir, x) for x in ("landing", "manifest", "ck"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    registry = spark.createDataFrame([], "site_token string, display_name string, city string, state string")
+    spark.createDataFrame([("site_1_A.csv", "csv", dt.datetime(2025, 1, 1), 10, HEAD)], FILES_SCHEMA).write.parquet(manifest)
+    os.mkdir(landing)
+    for i, name in enumerate(("a b.parquet", "a [1] 50%25+.parquet", "a 1 é{x,y}.parquet")):
+        part = os.path.join(scratch_dir, f"part{i}")
+        export_rows(spark, "site_1_A.csv", [(f"2025-01-01 0{i}:00:00", str(i))]).coalesce(1).write.parquet(part)
+        shutil.copy(next(os.path.join(part, f) for f in os.listdir(part) if f.endswith(".parquet")), os.path.join(landing, name))
+    start_stream_ingest(spark, landing, manifest, registry, wh, ck).awaitTermination()
+    assert sorted(r["pm25"] for r in stream_appended_readings(wh).collect()) == [0.0, 1.0, 2.0]
+
+
 def test_upsert_stopped_while_replacing_a_month_loses_nothing(spark, scratch_dir, monkeypatch):
     table = os.path.join(scratch_dir, "table")
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType()), T.StructField("month", T.StringType())])
